@@ -24,7 +24,7 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
         F.make_valid_utf8(F.col("value")).alias("value"),
         F.input_file_name().alias("__file"),
         F.input_file_block_start().alias("__start"),
-        F.bitwise_and(F.monotonically_increasing_id(), F.lit(_IN_PARTITION)).alias("__pos"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit(_IN_PARTITION)).alias("__pos"),
     )
     splits = rows.groupBy("__file", "__start").agg(
         F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first")

@@ -178,3 +178,9 @@ def final_version(spark: SparkSession, root: str, name: str) -> DataFrame | None
     tables = VersionedTables(spark, root)
     v = tables.latest_before(name, 1 << 62)
     return None if v is None else tables.read(name, v)
+
+
+def final_clock(spark: SparkSession, root: str) -> int | None:
+    """The clock of the last completed batch."""
+    meta = final_version(spark, root, "meta")
+    return None if meta is None else json.loads(meta.first()["json"])["clock"]

@@ -95,19 +95,25 @@ def posts_to_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating_histogram(parse_reviews(events, value="body")).select(*RATING_COLUMNS)
 
 
-def collector_ingest_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """The collector: unpack posts into events, archive every body by arrival
-    day and minute in files of about 10,240 bytes, and land every event for
-    the analytics stream.  Returns lines and bytes per archive partition, as
-    read back from the archive."""
-    out = out or new_work_dir(spark, "collector")
+def land_posts(spark: SparkSession, posts: DataFrame, out: str) -> str:
+    """The collector's work on received posts: unpack them into events,
+    archive every body by arrival day and minute in files of about 10,240
+    bytes, and land every event for the analytics stream.  Returns the
+    landing folder; the archive is ``out/archive``."""
     archive, landed = posixpath.join(out, "archive"), posixpath.join(out, "events")
-    events = posted_events(load_posts(spark, tables_dir)).persist()
+    events = posted_events(posts).persist()
     # Analytics side: events with a landing sequence that keeps post order.
     seq = (F.col("post_id") * F.lit(1 << 20) + F.col("pos")).alias("event_seq")
     events.select(seq, "arrival_ts", F.col("body").cast("binary").alias("body")).write.mode("append").parquet(landed)
     # Archive side.
-    chunks = archive_rolled_chunks(events, order_col="post_id", tie_cols=("pos",))
-    write_rolled_archive(chunks, archive)
+    write_rolled_archive(archive_rolled_chunks(events, order_col="post_id", tie_cols=("pos",)), archive)
     events.unpersist()
-    return partition_sizes(read_rolled_archive(spark, archive))
+    return landed
+
+
+def collector_ingest_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The collector over the received posts.  Returns lines and bytes per
+    archive partition, as read back from the archive."""
+    out = out or new_work_dir(spark, "collector")
+    land_posts(spark, load_posts(spark, tables_dir), out)
+    return partition_sizes(read_rolled_archive(spark, posixpath.join(out, "archive")))

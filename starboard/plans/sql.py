@@ -118,7 +118,7 @@ QUARANTINED_LINES_SQL = f"""WITH {PARSED_REVIEWS_CTE}
 SELECT event_seq, arrival_ts, body, reason FROM classified WHERE reason IS NOT NULL"""
 
 PARSE_OUTCOMES_SQL = f"""WITH {PARSED_REVIEWS_CTE}
-SELECT date_trunc('hour', arrival_ts) AS arrival_hour,
+SELECT date_trunc('hour', timezone('UTC', arrival_ts)) AS arrival_hour,
        count(*) AS raw_lines,
        count(*) FILTER (WHERE reason IS NULL) AS accepted,
        count(*) FILTER (WHERE reason = 'arity') AS rejected_arity,
@@ -157,3 +157,218 @@ SELECT * FROM ratings WHERE business = (SELECT business FROM busiest) ORDER BY t
 
 EXACT_REVIEWERS_SQL = f"""WITH {PARSED_REVIEWS_CTE}
 SELECT business, count(DISTINCT reviewer) AS unique_reviewers FROM reviews GROUP BY business"""
+
+
+# -- arrival-time buckets (UTC whatever the session zone) --------------------------
+def _utc(col: str) -> str:
+    return f"timezone('UTC', {col})"
+
+
+ARCHIVE_PARTITIONS_SQL = f"""
+SELECT strftime({_utc("arrival_ts")}, '%Y-%m-%d') AS dt, strftime({_utc("arrival_ts")}, '%H%M') AS hhmm,
+       count(*) AS lines, CAST(sum(octet_length(body) + 1) AS BIGINT) AS bytes
+FROM review_lines GROUP BY 1, 2"""
+
+ROLLED_CHUNKS_SQL = f"""
+WITH sized AS (
+    SELECT strftime({_utc("arrival_ts")}, '%Y-%m-%d') AS dt, strftime({_utc("arrival_ts")}, '%H%M') AS hhmm,
+           event_seq, octet_length(body) + 1 AS size
+    FROM review_lines
+),
+placed AS (
+    SELECT *, coalesce(sum(size) OVER (PARTITION BY dt, hhmm ORDER BY event_seq
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+    FROM sized
+)
+SELECT dt, hhmm, CAST(before // 10240 AS BIGINT) AS chunk, count(*) AS lines, CAST(sum(size) AS BIGINT) AS bytes
+FROM placed GROUP BY 1, 2, 3"""
+
+# -- envelopes ----------------------------------------------------------------------
+ENVELOPE_ELEMENTS_CTE = """
+posts AS (
+    SELECT post_id, received_ts, payload FROM review_posts
+    WHERE json_valid(payload) AND json_type(payload) = 'ARRAY'
+),
+elements AS (
+    SELECT post_id, received_ts, pos, json_extract(payload, '$[' || pos || ']') AS element
+    FROM (SELECT *, unnest(range(CAST(json_array_length(payload) AS BIGINT))) AS pos FROM posts)
+),
+envelope_events AS (
+    SELECT post_id, received_ts, CAST(pos AS BIGINT) AS pos,
+           json_extract_string(element, '$.headers."content-type"') AS content_type,
+           json_extract_string(element, '$.body') AS body
+    FROM elements
+)"""
+
+ENVELOPE_EVENTS_SQL = f"WITH {ENVELOPE_ELEMENTS_CTE} SELECT post_id, pos, content_type, body FROM envelope_events"
+
+COLLECTOR_PARTITIONS_SQL = f"""WITH {ENVELOPE_ELEMENTS_CTE}
+SELECT strftime({_utc("received_ts")}, '%Y-%m-%d') AS dt, strftime({_utc("received_ts")}, '%H%M') AS hhmm,
+       count(*) AS lines, CAST(sum(strlen(coalesce(body, '')) + 1) AS BIGINT) AS bytes
+FROM envelope_events GROUP BY 1, 2"""
+
+
+def _parsed_text_cte(source: str, value: str) -> str:
+    """Reviews parsed from a text column ``value`` of relation ``source``."""
+    return f"""
+t_fielded AS (SELECT *, string_split(rtrim({value}, chr(9)), chr(9)) AS f FROM {source}),
+t_reviews AS (
+    SELECT *, CAST(f[1] AS BIGINT) AS ts_ms,
+           CAST(f[1] AS BIGINT) - CAST(f[1] AS BIGINT) % 3600000 AS timestamp_hour,
+           f[2] AS stars, f[3] AS reviewer, f[4] AS business
+    FROM t_fielded
+    WHERE len(f) = 4 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND try_cast(f[1] AS BIGINT) IS NOT NULL
+)"""
+
+
+POSTS_STAR_COUNTS_SQL = f"""WITH {ENVELOPE_ELEMENTS_CTE},
+bodies AS (SELECT body FROM envelope_events WHERE body IS NOT NULL),
+{_parsed_text_cte("bodies", "body")}
+SELECT business, timestamp_hour,{_STAR_COUNTS}
+FROM t_reviews GROUP BY business, timestamp_hour"""
+
+PROJECTED_SOURCE_SQL = "SELECT stars, user_id, business_id FROM review_source"
+
+STARS_TEXT_SQL = "SELECT review_id, CAST(stars AS VARCHAR) AS stars_text FROM review_source"
+
+# A CSV field holding the empty string reads back as NULL.
+SOURCE_ROWS_SQL = """SELECT nullif(review_id, '') AS review_id, nullif(user_id, '') AS user_id,
+       nullif(business_id, '') AS business_id, stars, useful, funny, cool,
+       nullif(text, '') AS text, nullif(review_date, '') AS review_date
+FROM review_source"""
+
+# -- text lines: a line ends at CR, LF or CRLF ------------------------------------------
+TEXT_LINES_CTE = f"""{PARSED_REVIEWS_CTE},
+split_bodies AS (
+    SELECT event_seq, arrival_ts, string_split_regex(value || chr(10), '\\r\\n|\\r|\\n') AS parts FROM lines
+),
+text_lines AS (
+    SELECT event_seq, arrival_ts, unnest(list_slice(parts, 1, len(parts) - 1)) AS line FROM split_bodies
+)"""
+
+TEXT_LINES_SQL = f"WITH {TEXT_LINES_CTE} SELECT line AS value FROM text_lines"
+
+ARCHIVE_BACKFILL_SQL = f"""WITH {TEXT_LINES_CTE},
+{_parsed_text_cte("text_lines", "line")}
+SELECT business, timestamp_hour,{_STAR_COUNTS}
+FROM t_reviews GROUP BY business, timestamp_hour"""
+
+LAST_DATE_STAR_COUNTS_SQL = f"""WITH {TEXT_LINES_CTE},
+last_day AS (
+    SELECT * FROM text_lines
+    WHERE CAST({_utc("arrival_ts")} AS DATE) = (SELECT max(CAST({_utc("arrival_ts")} AS DATE)) FROM review_lines)
+),
+{_parsed_text_cte("last_day", "line")}
+SELECT business, timestamp_hour,{_STAR_COUNTS}
+FROM t_reviews GROUP BY business, timestamp_hour"""
+
+LAST_DATE_DASHBOARD_SQL = f"""WITH {TEXT_LINES_CTE},
+last_day AS (
+    SELECT * FROM text_lines
+    WHERE CAST({_utc("arrival_ts")} AS DATE) = (SELECT max(CAST({_utc("arrival_ts")} AS DATE)) FROM review_lines)
+),
+{_parsed_text_cte("last_day", "line")},
+ratings AS (SELECT business, timestamp_hour,{_STAR_COUNTS} FROM t_reviews GROUP BY business, timestamp_hour)
+SELECT {_label("timestamp_hour")} AS timestamphour, business,
+       one_star_count, two_star_count, three_star_count, four_star_count, five_star_count
+FROM ratings ORDER BY {_LEADERBOARD_ORDER} LIMIT 10"""
+
+PUBLISHABLE_BODIES_SQL = """
+SELECT decode(body) AS value FROM review_lines
+WHERE try(decode(body)) IS NOT NULL AND NOT contains(decode(body), chr(13))"""
+
+EVENT_ROWS_SQL = "SELECT event_seq, arrival_ts, body FROM review_lines"
+
+FANOUT_SQL = f"""WITH {PARSED_REVIEWS_CTE}
+SELECT 'archive' AS sink, count(*) AS rows FROM review_lines
+UNION ALL SELECT 'analytics', count(*) FROM reviews"""
+
+# One line per value; a value's trailing carriage return reads as part of its line end.
+DICTIONARY_LINES_SQL = """
+SELECT 'business' AS dictionary, idx, regexp_replace(value, '\\r$', '') AS value FROM business_names
+UNION ALL
+SELECT 'reviewer', idx, regexp_replace(value, '\\r$', '') FROM reviewer_ids"""
+
+# -- per-date batches -------------------------------------------------------------------
+_BATCHES_CTE = f"""{PARSED_REVIEWS_CTE},
+dates AS (SELECT DISTINCT CAST({_utc("arrival_ts")} AS DATE) AS d FROM review_lines),
+batches AS (SELECT d, CAST(row_number() OVER (ORDER BY d) - 1 AS BIGINT) AS batch_id FROM dates),
+per_batch AS (
+    SELECT b.batch_id, business, timestamp_hour,{_STAR_COUNTS}
+    FROM reviews r JOIN batches b ON CAST({_utc("r.arrival_ts")} AS DATE) = b.d
+    GROUP BY 1, 2, 3
+),
+snapshots AS (
+    SELECT n.batch_id, p.business, p.timestamp_hour,
+           CAST(sum(one_star_count) AS BIGINT) AS one_star_count, CAST(sum(two_star_count) AS BIGINT) AS two_star_count,
+           CAST(sum(three_star_count) AS BIGINT) AS three_star_count,
+           CAST(sum(four_star_count) AS BIGINT) AS four_star_count,
+           CAST(sum(five_star_count) AS BIGINT) AS five_star_count
+    FROM per_batch p JOIN batches n ON p.batch_id <= n.batch_id
+    GROUP BY 1, 2, 3
+)"""
+
+SNAPSHOTS_SQL = f"WITH {_BATCHES_CTE} SELECT * FROM snapshots"
+
+FIVE_STAR_BOARDS_SQL = f"""WITH {_BATCHES_CTE},
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY batch_id ORDER BY {_LEADERBOARD_ORDER}) AS BIGINT) AS rank
+    FROM snapshots
+)
+SELECT batch_id, rank, business, timestamp_hour,
+       one_star_count, two_star_count, three_star_count, four_star_count, five_star_count
+FROM ranked WHERE rank <= 3"""
+
+STATE_UPSERT_SQL = f"""WITH {PARSED_REVIEWS_CTE}
+SELECT business, timestamp_hour,{_STAR_COUNTS}, max(arrival_ts) AS last_seen
+FROM reviews GROUP BY business, timestamp_hour"""
+
+# -- idle expiry on 8-second arrival slices, row by row ---------------------------------
+_CLOCKED_CTE = f"""{PARSED_REVIEWS_CTE},
+clocked AS (SELECT *, (epoch_us(arrival_ts) // 1000) // 8000 * 8000 AS clock FROM reviews),
+last_clock AS (SELECT max((epoch_us(arrival_ts) // 1000) // 8000 * 8000) AS l FROM review_lines)"""
+
+
+def _runs(rows: str, at: str, extra_part: str = "") -> str:
+    """Live runs of each key in ``rows`` at clock expression ``at``."""
+    part = f"{extra_part}business, timestamp_hour"
+    return f"""
+    SELECT *, sum(brk) OVER (PARTITION BY {part} ORDER BY clock ROWS UNBOUNDED PRECEDING) AS run
+    FROM (
+        SELECT *, CASE WHEN lag(clock) OVER (PARTITION BY {part} ORDER BY clock) IS NULL
+                         OR clock - lag(clock) OVER (PARTITION BY {part} ORDER BY clock) > 36000000
+                       THEN 1 ELSE 0 END AS brk
+        FROM {rows}
+    )"""
+
+
+IDLE_STAR_COUNTS_SQL = f"""WITH {_CLOCKED_CTE},
+runs AS ({_runs("clocked", "l")}),
+current AS (
+    SELECT * FROM runs r
+    WHERE run = (SELECT max(run) FROM runs q WHERE q.business = r.business AND q.timestamp_hour = r.timestamp_hour)
+)
+SELECT business, timestamp_hour,{_STAR_COUNTS}
+FROM current GROUP BY business, timestamp_hour
+HAVING (SELECT l FROM last_clock) - max(clock) <= 36000000"""
+
+WINDOW_LATEST_SQL = f"""WITH {_CLOCKED_CTE},
+clocks AS (SELECT l - 16000 AS c FROM last_clock UNION ALL SELECT l - 8000 FROM last_clock
+           UNION ALL SELECT l FROM last_clock),
+upto AS (SELECT r.*, k.c FROM clocked r JOIN clocks k ON r.clock <= k.c),
+runs AS ({_runs("upto", "c", "c, ")}),
+last_runs AS (
+    SELECT c, business, timestamp_hour, max(run) AS run FROM runs GROUP BY 1, 2, 3
+),
+snaps AS (
+    SELECT r.c, r.business, r.timestamp_hour,{_STAR_COUNTS}
+    FROM runs r JOIN last_runs m USING (c, business, timestamp_hour)
+    WHERE r.run = m.run
+    GROUP BY 1, 2, 3 HAVING r.c - max(r.clock) <= 36000000
+),
+latest AS (
+    SELECT *, row_number() OVER (PARTITION BY business, timestamp_hour ORDER BY c DESC) AS k FROM snaps
+)
+SELECT (SELECT l FROM last_clock) + 8000 AS window_end, business, timestamp_hour,
+       one_star_count, two_star_count, three_star_count, four_star_count, five_star_count
+FROM latest WHERE k = 1"""

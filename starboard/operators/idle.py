@@ -153,6 +153,51 @@ def window_clocks(last_clock: int, length_ms: int, slide_ms: int) -> list[int]:
     return [last_clock - i * slide_ms for i in range(n - 1, -1, -1)]
 
 
+def batch_entries(
+    previous: DataFrame | None,
+    rows: DataFrame,
+    keys: list[str],
+    measure: Measure,
+    clocks: list[int],
+    ttl_ms: int = DEFAULT_TTL_MS,
+    clock: str = "clock",
+) -> DataFrame:
+    """Block entries of a batch merged with the previous state, with rows
+    after the earliest of ``clocks`` kept apart by their own clock, so that
+    the state at any of ``clocks`` can be read from one table."""
+    tail_after = min(clocks) if len(clocks) > 1 else None
+    entries = block_entries(rows, keys, measure, ttl_ms, clock, tail_after=tail_after)
+    if previous is not None:
+        entries = entries.unionByName(state_entries(previous, keys, measure, ttl_ms))
+    return entries
+
+
+def window_from_entries(
+    entries: DataFrame,
+    keys: list[str],
+    measure: Measure,
+    fresh_clocks: list[int],
+    first_clock: int,
+    previous_window: DataFrame | None = None,
+    ttl_ms: int = DEFAULT_TTL_MS,
+) -> DataFrame:
+    """Each key's latest live snapshot: snapshots at ``fresh_clocks`` come from
+    ``entries``; older ones (at or after ``first_clock``) from
+    ``previous_window``.  Returns keys, measure, last_seen, snap_clock."""
+    snaps = [
+        state_at(entries, keys, measure, c, ttl_ms).withColumn("snap_clock", F.lit(c).cast("bigint"))
+        for c in fresh_clocks
+    ]
+    if previous_window is not None:
+        snaps.append(previous_window.filter(F.col("snap_clock") >= F.lit(first_clock)))
+    union = snaps[0]
+    for s in snaps[1:]:
+        union = union.unionByName(s)
+    value = F.struct(*measure.columns, "last_seen", "snap_clock")
+    latest = union.groupBy(*keys).agg(F.max_by(value, F.col("snap_clock")).alias("v"))
+    return latest.select(*keys, *[F.col("v." + c).alias(c) for c in measure.columns + ["last_seen", "snap_clock"]])
+
+
 def latest_in_window(
     previous: DataFrame | None,
     rows: DataFrame,
@@ -174,23 +219,9 @@ def latest_in_window(
     measure, last_seen, snap_clock.
     """
     clocks = window_clocks(last_clock, length_ms, slide_ms)
-    fresh = [c for c in clocks if previous_clock is None or c > previous_clock]
-    tail_after = fresh[0] if fresh else last_clock
-    entries = block_entries(rows, keys, measure, ttl_ms, clock, tail_after=tail_after)
-    if previous is not None:
-        entries = entries.unionByName(state_entries(previous, keys, measure, ttl_ms))
-    snaps = [
-        state_at(entries, keys, measure, c, ttl_ms).withColumn("snap_clock", F.lit(c).cast("bigint"))
-        for c in fresh
-    ]
-    if previous_window is not None:
-        snaps.append(previous_window.filter(F.col("snap_clock") >= F.lit(clocks[0])))
-    union = snaps[0]
-    for s in snaps[1:]:
-        union = union.unionByName(s)
-    value = F.struct(*measure.columns, "last_seen", "snap_clock")
-    latest = union.groupBy(*keys).agg(F.max_by(value, F.col("snap_clock")).alias("v"))
-    return latest.select(*keys, *[F.col("v." + c).alias(c) for c in measure.columns + ["last_seen", "snap_clock"]])
+    fresh = [c for c in clocks if previous_clock is None or c > previous_clock] or [last_clock]
+    entries = batch_entries(previous, rows, keys, measure, fresh, ttl_ms, clock)
+    return window_from_entries(entries, keys, measure, fresh, clocks[0], previous_window, ttl_ms)
 
 
 def estimate_state(state: DataFrame, keys=("business",)) -> DataFrame:

@@ -71,21 +71,29 @@ class IdleState:
     keys: list
     measure: idle.Measure
     ttl_ms: int = idle.DEFAULT_TTL_MS
-    window_ms: int = 24_000
+    window_ms: int | None = 24_000
     slide_ms: int = idle.SLICE_MS
-    keep: object = None
 
     def advance(self, tables: VersionedTables, rows: DataFrame, batch_id: int, clock: int,
                 prev_version: int | None, prev_clock: int | None) -> tuple[DataFrame, DataFrame]:
+        """Merge the batch into the previous version; write and return the
+        new state and window table.  The batch's block entries are built
+        once and serve the state and every window snapshot."""
         prev = tables.read(self.name, prev_version) if prev_version is not None else None
+        if self.window_ms is None:
+            state = idle.advance_state(prev, rows, self.keys, self.measure, clock, self.ttl_ms)
+            tables.write(self.name, batch_id, state)
+            return tables.read(self.name, batch_id), None
         prev_window = tables.read(self.name + "_window", prev_version) if prev_version is not None else None
-        state = idle.advance_state(prev, rows, self.keys, self.measure, clock, self.ttl_ms)
-        window = idle.latest_in_window(
-            prev, rows, self.keys, self.measure, clock, prev_clock, prev_window,
-            self.ttl_ms, self.window_ms, self.slide_ms,
-        )
+        clocks = idle.window_clocks(clock, self.window_ms, self.slide_ms)
+        fresh = [c for c in clocks if prev_clock is None or c > prev_clock] or [clock]
+        entries = idle.batch_entries(prev, rows, self.keys, self.measure, fresh, self.ttl_ms).persist()
+        state = idle.state_at(entries, self.keys, self.measure, clock, self.ttl_ms)
+        window = idle.window_from_entries(entries, self.keys, self.measure, fresh, clocks[0], prev_window,
+                                          self.ttl_ms)
         tables.write(self.name, batch_id, state)
         tables.write(self.name + "_window", batch_id, window)
+        entries.unpersist()
         return tables.read(self.name, batch_id), tables.read(self.name + "_window", batch_id)
 
 
@@ -152,7 +160,7 @@ class IdleStateJob:
     def publish(self, results: dict, clock: int) -> None:
         if "ratings" in results:
             state, window = results["ratings"]
-            if self.view_prefix:
+            if self.view_prefix and window is not None:
                 publish_view(window_table(window, clock), f"{self.view_prefix}rating_window")
             if self.print_reports:
                 print_report(leaderboard_lines(state), FIVE_STAR_TITLE, out=self.out)

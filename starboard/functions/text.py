@@ -68,7 +68,10 @@ def hour_label(timestamp_hour, time_zone: str = "UTC") -> Column:
     The instant goes to a zone-free wall clock first, so the label does not
     depend on the session time zone.
     """
-    local = F.timestamp_millis(_col(timestamp_hour)).cast("timestamp_ntz")
+    ms = _col(timestamp_hour)
+    # Spark timestamps reach about 290,000 years; farther times have no label.
+    ms = F.when(ms.between(F.lit(-9_000_000_000_000_000), F.lit(9_000_000_000_000_000)), ms)
+    local = F.timestamp_millis(ms).cast("timestamp_ntz")
     wall = F.convert_timezone(F.current_timezone(), F.lit(time_zone), local)
     return F.date_format(wall, HOUR_LABEL_FORMAT)
 

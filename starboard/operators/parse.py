@@ -36,8 +36,11 @@ def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     split into exactly four fields (blank lines included), else 'time' when
     the first field is not a signed ASCII number that fits BIGINT.
     """
-    fields = split_fields(value)
-    with_fields = lines.withColumn("fields", fields)
+    # ``inline`` of a one-element array computes the fields once per line:
+    # filters on the outcome then read ``fields`` instead of Catalyst copying
+    # the decode-and-split expression into every predicate.
+    one = F.array(F.struct(split_fields(value).alias("fields")))
+    with_fields = lines.select("*", F.inline(one))
     ts = accepted_time(F.get(F.col("fields"), 0))
     return with_fields.withColumn("ts_ms", F.when(F.size("fields") == 4, ts)).withColumn(
         "reason",

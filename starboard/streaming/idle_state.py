@@ -134,6 +134,8 @@ class IdleStateJob:
         total = int(stats["n"])
         msg = f"batch received at: {received_ms}, total reviews: {total}"
         log.info(msg)
+        if self.print_reports:
+            self.out(msg)
         self.batch_log.append((batch_id, received_ms, total))
         write_batch(
             spark.createDataFrame([(batch_id, received_ms, total)],

@@ -20,7 +20,10 @@ def parse_outcome_counts(events: DataFrame) -> DataFrame:
     c = classify_lines(decoded_lines(events))
     reason = F.col("reason")
     stars = F.get(F.col("fields"), 1)
-    return c.groupBy(F.date_trunc("hour", "arrival_ts").alias("arrival_hour")).agg(
+    # Truncated on the epoch, so the hour is the UTC hour whatever the session zone.
+    ms = F.unix_millis("arrival_ts")
+    arrival_hour = F.timestamp_millis(ms - ms % F.lit(MS_PER_HOUR))
+    return c.groupBy(arrival_hour.alias("arrival_hour")).agg(
         F.count(F.lit(1)).alias("raw_lines"),
         F.count_if(reason.isNull()).alias("accepted"),
         F.count_if(reason == F.lit(REASON_ARITY)).alias("rejected_arity"),

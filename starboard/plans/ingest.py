@@ -35,16 +35,19 @@ def load_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_review_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three columns a feeder sends, in wire order."""
     return project_review_columns(load_source(spark, tables_dir))
 
 
 def sample_reviews_job(spark: SparkSession, tables_dir: str, n: int = 2, seed: int = 0) -> DataFrame:
+    """Exactly n source reviews drawn without replacement, reproducible by seed."""
     return sample_reviews(load_source(spark, tables_dir), n, seed).select(
         "review_id", "stars", "user_id", "business_id"
     )
 
 
 def stars_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source stars as the text the analytics counts ('5.0')."""
     return load_source(spark, tables_dir).select("review_id", stars_label("stars").alias("stars_text"))
 
 
@@ -73,6 +76,7 @@ def review_feeder_job(
 
 
 def decode_envelope_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per element of every received array payload."""
     return decode_envelope(load_posts(spark, tables_dir))
 
 

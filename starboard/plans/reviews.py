@@ -83,6 +83,7 @@ def filter_arity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every decoded line split into its tab fields (trailing empty fields dropped)."""
     lines = decoded_lines(load_events(spark, tables_dir))
     return lines.select("event_seq", split_fields("value").alias("fields"))
 
@@ -97,15 +98,18 @@ def hour_bucket_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted lines as typed reviews with their hour bucket."""
     return load_reviews(spark, tables_dir).select("event_seq", "timestamp_hour", "stars", "reviewer", "business")
 
 
 def hour_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct hour bucket with its dashboard label."""
     hours = load_reviews(spark, tables_dir, keep=()).select("timestamp_hour").distinct()
     return hours.select("timestamp_hour", hour_label("timestamp_hour").alias("timestamphour"))
 
 
 def encode_envelope_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every decoded line wrapped in a one-element JSON envelope."""
     lines = decoded_lines(load_events(spark, tables_dir))
     return lines.select("event_seq", encode_envelope("value").alias("payload"))
 
@@ -119,10 +123,12 @@ def rejected_line_quarantine_job(spark: SparkSession, tables_dir: str, out: str
 
 
 def parse_outcome_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival hour: raw lines, accepted reviews, rejections by reason, uncounted stars."""
     return parse_outcome_counts(load_events(spark, tables_dir))
 
 
 def late_arrival_profile_job(spark: SparkSession, tables_dir: str, ttl_ms: int = idle.DEFAULT_TTL_MS) -> DataFrame:
+    """Per event hour: reviews, reviews too late for idle state, future-stamped reviews, largest delay."""
     reviews = load_reviews(spark, tables_dir, keep=("arrival_ts",))
     return late_arrival_profile(reviews, ttl_ms)
 
@@ -131,14 +137,17 @@ def late_arrival_profile_job(spark: SparkSession, tables_dir: str, ttl_ms: int =
 
 
 def rating_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star counts per business and event hour over all parsed events."""
     return load_ratings(spark, tables_dir).select(*RATING_COLUMNS)
 
 
 def top_five_star_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k business-hours with the most five-star reviews."""
     return top_five_star(load_ratings(spark, tables_dir), k)
 
 
 def dashboard_top_ratings_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The top-k business-hours by five-star count with a readable hour label."""
     return dashboard_top_ratings(load_ratings(spark, tables_dir), k)
 
 
@@ -168,22 +177,27 @@ def business_hour_series_job(spark: SparkSession, tables_dir: str, business: str
 
 
 def unique_reviewers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of distinct reviewers per business."""
     return estimate_unique_reviewers(load_reviews(spark, tables_dir, keep=()))
 
 
 def exact_unique_reviewers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct reviewers per business."""
     return exact_unique_reviewers(load_reviews(spark, tables_dir, keep=()))
 
 
 def top_unique_reviewers_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k businesses with the most estimated distinct reviewers."""
     return top_unique_reviewers(unique_reviewers_job(spark, tables_dir), k)
 
 
 def sketch_accuracy_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate against exact count per business, with the relative error."""
     return sketch_accuracy(load_reviews(spark, tables_dir, keep=()))
 
 
 def running_unique_reviewers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each business's estimated distinct reviewers after each of its reviews."""
     return running_unique_reviewers(load_reviews(spark, tables_dir))
 
 

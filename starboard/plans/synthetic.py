@@ -22,6 +22,7 @@ def load_dictionaries(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 def generate_reviews_job(
     spark: SparkSession, tables_dir: str, records: int = 50_000, files: int = 1, start_ms: int = 0, seed: int = 0
 ) -> DataFrame:
+    """Synthetic reviews drawn from the dictionary tables."""
     businesses, reviewers = load_dictionaries(spark, tables_dir)
     rows = generate_reviews(spark, businesses, reviewers, records, files, start_ms, seed)
     return rows.select("file_no", "seq", "ts_ms", "stars", "reviewer", "business")

@@ -123,6 +123,7 @@ class IdleStateJob:
     print_reports: bool = False
     out: object = print
     batch_log: list = field(default_factory=list)
+    query: object = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -25,6 +25,7 @@ CASES = [
     (streams.stream_rating_totals_job, S.STAR_COUNTS_SQL, False, ["sf0.01", "odd"]),
     (streams.stream_rating_ttl_job, S.IDLE_STAR_COUNTS_SQL, False, ["sf0.01", "odd"]),
     (streams.stream_latest_in_window_job, S.WINDOW_LATEST_SQL, False, ["sf0.01", "odd"]),
+    (streams.review_stream_job, S.IDLE_STAR_COUNTS_SQL, False, ["sf0.01"]),
     (state.rating_state_upsert_job, S.STATE_UPSERT_SQL, False, ["sf0.01"]),
 ]
 

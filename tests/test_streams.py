@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from starboard import fs
 from starboard.operators import idle
-from starboard.operators.parse import parse_events
+from starboard.operators.parse import parse_events, parse_reviews
 from starboard.operators.ratings import rating_histogram
+from starboard.plans.ingest import review_feeder_job
+from starboard.plans.streams import live_end_to_end_job
 from starboard.schemas import EVENT_SCHEMA, RATING_COLUMNS
 from starboard.streaming import aggregates, jobs
 from starboard.streaming.idle_state import IdleStateJob, final_version, rating_state
 from starboard.streaming.runner import drain
 from starboard.sources.events import read_event_stream
+from tests.conftest import data_dir
 
 BASE = dt.datetime(2026, 2, 2, tzinfo=dt.timezone.utc)
 
@@ -124,3 +127,14 @@ def test_snapshots_and_leaderboards_per_batch(spark, scratch):
     tops = jobs.leaderboard_table(spark, posixpath.join(scratch, "run"), RATING_COLUMNS)
     assert sorted({r["batch_id"] for r in tops.collect()}) == [0, 1, 2]
     assert printed.count("top businesses by 5 star count in one hour block") == 3
+
+
+def test_live_flow_counts_every_fed_review(spark):
+    tables = data_dir("sf0.001")
+    ratings = live_end_to_end_job(spark, tables, ticks=50, seed=2, start_ms=1_770_000_000_000)
+    counted = ratings.agg(*[F.sum(c) for c in RATING_COLUMNS[2:]]).first()
+    fed = review_feeder_job(spark, tables, ticks=50, seed=2, start_ms=1_770_000_000_000)
+    lines = fed.select(F.get_json_object("payload", "$[0].body").alias("value"))
+    want = rating_histogram(parse_reviews(lines)).agg(*[F.sum(c) for c in RATING_COLUMNS[2:]]).first()
+    assert tuple(counted) == tuple(want)
+    assert ratings.count() == rating_histogram(parse_reviews(lines)).count()

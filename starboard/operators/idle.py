@@ -100,34 +100,52 @@ def state_entries(state: DataFrame, keys: list[str], measure: Measure, ttl_ms: i
     )
 
 
-def state_at(
+def states_at(
     entries: DataFrame,
     keys: list[str],
     measure: Measure,
-    at_clock,
+    clocks: list[int],
     ttl_ms: int = DEFAULT_TTL_MS,
 ) -> DataFrame:
-    """Live state after the batch at ``at_clock``: keys, measure, last_seen.
+    """Live state after the batch at each of ``clocks`` in one pass: keys,
+    measure, last_seen and ``snap_clock``.
 
-    Entries whose ``tail`` clock is later than ``at_clock`` are left out.
+    Every entry is repeated once per clock it belongs to (entries whose
+    ``tail`` clock is later than a clock are left out of that clock), so all
+    clocks share one aggregation, one window and one shuffle.
     """
-    at = F.lit(at_clock)
+    snap = F.col("snap_clock")
     e = (
-        entries.filter(F.col("tail").isNull() | (F.col("tail") <= at))
-        .groupBy(*keys, "blk")
+        entries.withColumn("snap_clock", F.explode(F.array(*[F.lit(c).cast("bigint") for c in clocks])))
+        .filter(F.col("tail").isNull() | (F.col("tail") <= snap))
+        .groupBy("snap_clock", *keys, "blk")
         .agg(F.min("min_clock").alias("min_clock"), F.max("max_clock").alias("max_clock"), *measure.merge_aggs())
     )
-    by_key = Window.partitionBy(*keys)
+    by_key = Window.partitionBy("snap_clock", *keys)
     prev_max = F.lag("max_clock").over(by_key.orderBy("blk"))
     breaks = prev_max.isNull() | (F.col("min_clock") - prev_max > F.lit(ttl_ms))
     e = e.withColumn("brk", breaks)
     e = e.withColumn("run_blk", F.max(F.when(F.col("brk"), F.col("blk"))).over(by_key))
     current = (
         e.filter(F.col("blk") >= F.col("run_blk"))
-        .groupBy(*keys)
+        .groupBy("snap_clock", *keys)
         .agg(*measure.merge_aggs(), F.max("max_clock").alias("last_seen"))
     )
-    return current.filter(at - F.col("last_seen") <= F.lit(ttl_ms))
+    return current.filter(snap - F.col("last_seen") <= F.lit(ttl_ms))
+
+
+def state_at(
+    entries: DataFrame,
+    keys: list[str],
+    measure: Measure,
+    at_clock,
+    ttl_ms: int = DEFAULT_TTL_MS,
+) -> DataFrame:
+    """Live state after the batch at ``at_clock``: keys, measure, last_seen.
+
+    Entries whose ``tail`` clock is later than ``at_clock`` are left out.
+    """
+    return states_at(entries, keys, measure, [at_clock], ttl_ms).drop("snap_clock")
 
 
 def advance_state(
@@ -184,12 +202,7 @@ def window_from_entries(
     """Each key's latest live snapshot: snapshots at ``fresh_clocks`` come from
     ``entries``; older ones (at or after ``first_clock``) from
     ``previous_window``.  Returns keys, measure, last_seen, snap_clock."""
-    snaps = [
-        state_at(entries, keys, measure, c, ttl_ms).withColumn("snap_clock", F.lit(c).cast("bigint"))
-        for c in fresh_clocks
-    ]
-    if previous_window is not None:
-        snaps.append(previous_window.filter(F.col("snap_clock") >= F.lit(first_clock)))
+    snaps = [states_at(entries, keys, measure, fresh_clocks, ttl_ms)]
     union = snaps[0]
     for s in snaps[1:]:
         union = union.unionByName(s)

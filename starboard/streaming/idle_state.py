@@ -144,6 +144,8 @@ class IdleStateJob:
             posixpath.join(self.root, "batch_counts"), batch_id,
         )
         rows = parse_events(batch.withColumn("clock", clock_col), keep=("clock", "arrival_ts"))
+        if len(self.states) > 1:
+            rows = rows.persist()
         meta = tables.latest_before("meta", batch_id)
         prev_clock = None
         if meta is not None:
@@ -157,6 +159,7 @@ class IdleStateJob:
         for st in self.states:
             results[st.name] = st.advance(tables, rows, batch_id, clock, meta, prev_clock)
         tables.write("meta", batch_id, spark.createDataFrame([(json.dumps({"clock": clock}),)], "json string"))
+        rows.unpersist()
         batch.unpersist()
         self.publish(results, clock)
 

@@ -86,3 +86,25 @@ def business_hour_series(ratings: DataFrame, business: str) -> DataFrame:
         .select(*RATING_COLUMNS)
         .orderBy("timestamp_hour")
     )
+
+
+def top_k_per_group(ratings: DataFrame, group_cols: list[str], k: int = 3) -> DataFrame:
+    """The first ``k`` rows of each group in leaderboard order, with ``rank``.
+
+    ``row_number() <= k`` lets Spark insert a partial group limit before the
+    shuffle, so each task sends at most k rows per group, however large.
+    """
+    w = Window.partitionBy(*group_cols).orderBy(*leaderboard_order())
+    return ratings.withColumn("rank", F.row_number().over(w).cast("bigint")).filter(F.col("rank") <= k)
+
+
+def rating_summary(ratings: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts summed per ``keys`` with the number of counted reviews and their
+    mean stars (NULL when none is counted)."""
+    sums = ratings.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in STAR_COUNT_COLUMNS])
+    counted = sum((F.col(c) for c in STAR_COUNT_COLUMNS), F.lit(0))
+    weighted = sum((F.col(c) * F.lit(n) for n, c in enumerate(STAR_COUNT_COLUMNS, start=1)), F.lit(0))
+    return sums.withColumn("counted_reviews", counted.cast("bigint")).withColumn(
+        "mean_stars",
+        F.when(F.col("counted_reviews") > 0, weighted.cast("double") / F.col("counted_reviews").cast("double")),
+    )

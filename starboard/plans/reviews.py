@@ -32,7 +32,9 @@ from starboard.operators.ratings import (
     dashboard_top_ratings,
     leaderboard_lines,
     rating_histogram,
+    rating_summary,
     top_five_star,
+    top_k_per_group,
 )
 from starboard.operators.sketches import (
     estimate_unique_reviewers,
@@ -44,7 +46,7 @@ from starboard.operators.sketches import (
     top_unique_reviewers,
     unique_reviewers,
 )
-from starboard.schemas import RATING_COLUMNS
+from starboard.schemas import RATING_COLUMNS, STAR_COUNT_COLUMNS
 from starboard import fs
 from starboard.session import new_work_dir
 from starboard.sinks.report import FIVE_STAR_TITLE, report_lines
@@ -265,3 +267,24 @@ def unique_reviewers_date_range_job(
     if not fs.exists(spark, posixpath.join(path, "_SUCCESS")):
         write_daily_sketches(spark, tables_dir, path)
     return unique_reviewers_in_range(spark, path, start_date, end_date)
+
+
+# -- daily views ----------------------------------------------------------------
+
+
+def daily_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star counts per (business, event hour) with the hour's UTC event date."""
+    return load_ratings(spark, tables_dir).withColumn("event_date", _event_date("timestamp_hour"))
+
+
+def daily_five_star_leaderboard_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """For every UTC event day, the top k business-hours by five-star count."""
+    top = top_k_per_group(daily_ratings(spark, tables_dir), ["event_date"], k)
+    return top.select("event_date", "rank", *RATING_COLUMNS)
+
+
+def daily_rating_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business and UTC event day: the five star counts, the number of
+    counted reviews and their mean stars, for a rating trend chart."""
+    summary = rating_summary(daily_ratings(spark, tables_dir), ["business", "event_date"])
+    return summary.select("business", "event_date", *STAR_COUNT_COLUMNS, "counted_reviews", "mean_stars")

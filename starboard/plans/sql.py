@@ -372,3 +372,33 @@ latest AS (
 SELECT (SELECT l FROM last_clock) + 8000 AS window_end, business, timestamp_hour,
        one_star_count, two_star_count, three_star_count, four_star_count, five_star_count
 FROM latest WHERE k = 1"""
+
+
+# -- daily views ---------------------------------------------------------------------
+_DAILY_CTE = f"""{RATINGS_CTE},
+daily AS (SELECT *, CAST(to_timestamp(floor(timestamp_hour / 86400000) * 86400) AT TIME ZONE 'UTC' AS DATE)
+                    AS event_date FROM ratings)"""
+
+DAILY_FIVE_STAR_BOARD_SQL = f"""WITH {_DAILY_CTE},
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY event_date ORDER BY {_LEADERBOARD_ORDER}) AS BIGINT) AS rank
+           FROM daily)
+SELECT event_date, rank, business, timestamp_hour,
+       one_star_count, two_star_count, three_star_count, four_star_count, five_star_count
+FROM ranked WHERE rank <= 3"""
+
+DAILY_RATING_SUMMARY_SQL = f"""WITH {_DAILY_CTE},
+sums AS (
+    SELECT business, event_date,
+           CAST(sum(one_star_count) AS BIGINT) AS one_star_count, CAST(sum(two_star_count) AS BIGINT) AS two_star_count,
+           CAST(sum(three_star_count) AS BIGINT) AS three_star_count,
+           CAST(sum(four_star_count) AS BIGINT) AS four_star_count,
+           CAST(sum(five_star_count) AS BIGINT) AS five_star_count
+    FROM daily GROUP BY business, event_date
+)
+SELECT *, one_star_count + two_star_count + three_star_count + four_star_count + five_star_count AS counted_reviews,
+       CASE WHEN one_star_count + two_star_count + three_star_count + four_star_count + five_star_count > 0
+            THEN CAST(one_star_count + 2 * two_star_count + 3 * three_star_count + 4 * four_star_count
+                      + 5 * five_star_count AS DOUBLE)
+                 / CAST(one_star_count + two_star_count + three_star_count + four_star_count + five_star_count AS DOUBLE)
+       END AS mean_stars
+FROM sums"""

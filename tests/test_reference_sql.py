@@ -25,6 +25,8 @@ CASES = [
     (R.leaderboard_report_job, S.LEADERBOARD_LINES_SQL, False),
     (R.business_hour_series_job, S.BUSIEST_BUSINESS_SERIES_SQL, True),
     (R.exact_unique_reviewers_job, S.EXACT_REVIEWERS_SQL, False),
+    (R.daily_five_star_leaderboard_job, S.DAILY_FIVE_STAR_BOARD_SQL, False),
+    (R.daily_rating_summary_job, S.DAILY_RATING_SUMMARY_SQL, False),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

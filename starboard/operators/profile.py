@@ -11,7 +11,7 @@ from starboard.operators.parse import (
     classify_lines,
     decoded_lines,
 )
-from starboard.functions.text import MS_PER_HOUR, hour_bucket
+from starboard.functions.text import MS_PER_HOUR
 
 
 def parse_outcome_counts(events: DataFrame) -> DataFrame:
@@ -49,6 +49,3 @@ def late_arrival_profile(reviews: DataFrame, ttl_ms: int = DEFAULT_TTL_MS) -> Da
         F.count_if(F.col("ts_ms") > arrival_ms).alias("future_reviews"),
         F.max(delay).alias("max_delay_ms"),
     )
-
-
-__all__ = ["parse_outcome_counts", "late_arrival_profile", "hour_bucket"]

@@ -138,3 +138,21 @@ def test_live_flow_counts_every_fed_review(spark):
     want = rating_histogram(parse_reviews(lines)).agg(*[F.sum(c) for c in RATING_COLUMNS[2:]]).first()
     assert tuple(counted) == tuple(want)
     assert ratings.count() == rating_histogram(parse_reviews(lines)).count()
+
+
+def test_text_stream_equals_batch_backfill(spark, scratch):
+    from starboard.sources.text import read_text, read_text_stream
+
+    folder = posixpath.join(scratch, "text")
+    os.makedirs(folder)
+    # Made-up wire lines with CR, CRLF, an empty line and a byte that is not UTF-8.
+    chunks = [b"1\t5.0\tu\tA\nx\r\n\n", b"2\t1.0\tv\tB\rcaf\xe9\n"]
+    for i, c in enumerate(chunks):
+        with open(os.path.join(folder, f"f{i}.txt"), "wb") as f:
+            f.write(c)
+    out = posixpath.join(scratch, "sink")
+    drain(read_text_stream(spark, folder).writeStream.format("parquet").option("path", out),
+          posixpath.join(scratch, "cp"))
+    streamed = sorted(r["value"] for r in spark.read.parquet(out).collect())
+    batch = sorted(r["value"] for r in read_text(spark, folder).collect())
+    assert streamed == batch == sorted(["1\t5.0\tu\tA", "x", "", "2\t1.0\tv\tB", "caf�"])

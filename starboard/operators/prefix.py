@@ -53,24 +53,18 @@ def explode_copies(df: DataFrame, copies_col: str, out_col: str, spread_cols: li
                    chunk: int = 1 << 16) -> DataFrame:
     """One row per copy: ``out_col`` runs 0..copies-1.
 
-    Rows with at most ``chunk`` copies expand where they are.  A row standing
-    for more copies is cut into chunks of ``chunk`` copies, and only those
-    chunk rows are hashed across tasks (by ``spread_cols`` and the chunk
-    number), so no single task expands a hot group and ordinary rows are not
-    shuffled.
+    Every row is cut into chunks of at most ``chunk`` copies and the chunk
+    rows are hashed across tasks by ``spread_cols`` and the chunk number
+    before they expand, so a row standing for a huge number of identical
+    copies is expanded by many tasks, not one.
     """
     c = F.col(copies_col)
-    small = df.filter(c <= F.lit(chunk)).withColumn(
-        out_col, F.explode(F.sequence(F.lit(0).cast("bigint"), (c - 1).cast("bigint")))
-    )
-    big = df.filter(c > F.lit(chunk))
-    chunks = big.withColumn(
+    chunks = df.withColumn(
         "__chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((c - 1) / F.lit(chunk)).cast("bigint")))
     )
     chunks = chunks.withColumn("__start", F.col("__chunk") * F.lit(chunk)).withColumn(
         "__len", F.least(F.lit(chunk).cast("bigint"), c - F.col("__start"))
     )
-    spread = chunks.repartition(*spread_cols, "__chunk").withColumn(
+    return chunks.repartition(*spread_cols, "__chunk").withColumn(
         out_col, F.explode(F.sequence(F.col("__start"), F.col("__start") + F.col("__len") - 1))
     ).drop("__chunk", "__start", "__len")
-    return small.unionByName(spread)

@@ -62,6 +62,9 @@ class VersionedTables:
     def write(self, name: str, version: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(name, version))
 
+    def drop(self, name: str, version: int) -> None:
+        fs.delete(self.spark, self.path(name, version))
+
 
 @dataclass
 class IdleState:
@@ -124,6 +127,8 @@ class IdleStateJob:
     out: object = print
     batch_log: list = field(default_factory=list)
     query: object = None
+    keep_versions: int = 3
+    written: list = field(default_factory=list)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -162,6 +167,19 @@ class IdleStateJob:
         rows.unpersist()
         batch.unpersist()
         self.publish(results, clock)
+        self.prune(tables, batch_id)
+
+    def prune(self, tables: VersionedTables, batch_id: int) -> None:
+        """Remove versions this job wrote earlier in the same run, keeping the
+        newest ``keep_versions``; versions from other runs are left alone."""
+        names = ["meta"] + [st.name for st in self.states] + [
+            st.name + "_window" for st in self.states if st.window_ms is not None
+        ]
+        self.written.append(batch_id)
+        while len(self.written) > self.keep_versions:
+            old = self.written.pop(0)
+            for name in names:
+                tables.drop(name, old)
 
     def publish(self, results: dict, clock: int) -> None:
         if "ratings" in results:

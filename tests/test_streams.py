@@ -17,7 +17,7 @@ from starboard.plans.ingest import review_feeder_job
 from starboard.plans.streams import live_end_to_end_job
 from starboard.schemas import EVENT_SCHEMA, RATING_COLUMNS
 from starboard.streaming import aggregates, jobs
-from starboard.streaming.idle_state import IdleStateJob, final_version, rating_state
+from starboard.streaming.idle_state import IdleStateJob, VersionedTables, final_version, rating_state
 from starboard.streaming.runner import drain
 from starboard.sources.events import read_event_stream
 from tests.conftest import data_dir
@@ -102,6 +102,7 @@ def test_idle_stream_over_files_equals_one_shot(spark, scratch):
     one = idle.advance_state(None, parse_events(df, keep=("clock",)), RATING_COLUMNS[:2], idle.STAR_COUNTS, last, ttl)
     assert got == sorted(tuple(r) for r in one.select(*RATING_COLUMNS).collect())
     assert [b for b, _, _ in job.batch_log] == [0, 1, 2, 3]
+    assert VersionedTables(spark, root).versions("ratings") == [1, 2, 3]
 
 
 def test_retried_batch_is_not_counted_twice(spark, scratch):

@@ -402,3 +402,21 @@ SELECT *, one_star_count + two_star_count + three_star_count + four_star_count +
                  / CAST(one_star_count + two_star_count + three_star_count + four_star_count + five_star_count AS DOUBLE)
        END AS mean_stars
 FROM sums"""
+
+
+# -- the review dump through the wire format, for a fixed send time ---------------------
+def source_lines_sql(ts_ms: int) -> str:
+    """Wire lines of every source review stamped with ``ts_ms``."""
+    return f"""
+SELECT review_id,
+       '{ts_ms}' || chr(9) || coalesce(CAST(stars AS VARCHAR), '') || chr(9) || coalesce(user_id, '')
+           || chr(9) || coalesce(business_id, '') AS value
+FROM review_source"""
+
+
+def source_replay_star_counts_sql(ts_ms: int) -> str:
+    """Star counts of the whole dump replayed through the wire format at ``ts_ms``."""
+    return f"""WITH wire AS ({source_lines_sql(ts_ms)}),
+{_parsed_text_cte("wire", "value")}
+SELECT business, timestamp_hour,{_STAR_COUNTS}
+FROM t_reviews GROUP BY business, timestamp_hour"""

@@ -157,3 +157,20 @@ def test_text_stream_equals_batch_backfill(spark, scratch):
     streamed = sorted(r["value"] for r in spark.read.parquet(out).collect())
     batch = sorted(r["value"] for r in read_text(spark, folder).collect())
     assert streamed == batch == sorted(["1\t5.0\tu\tA", "x", "", "2\t1.0\tv\tB", "caf�"])
+
+
+def test_unreadable_checkpoint_fails_the_restart(spark, scratch):
+    import pytest
+
+    rows = made_up_events(n=40, seed=6)
+    folder = posixpath.join(scratch, "in")
+    write_files(spark, rows, folder, 2)
+    out, cp = posixpath.join(scratch, "out"), posixpath.join(scratch, "cp")
+    aggregates.run_changelog(aggregates.rating_totals(read_event_stream(spark, folder, 1)), out, cp)
+    offsets = os.path.join(cp, "offsets")
+    for name in os.listdir(offsets):
+        if not name.startswith("."):
+            with open(os.path.join(offsets, name), "w") as f:
+                f.write("not an offset log\n")  # deliberately corrupted for the test
+    with pytest.raises(Exception):
+        aggregates.run_changelog(aggregates.rating_totals(read_event_stream(spark, folder, 1)), out, cp)

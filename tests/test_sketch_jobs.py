@@ -126,3 +126,13 @@ def test_top_k_is_take_ordered(spark):
 def test_star_counts_scan_only_the_body(spark):
     text = plan_text(R.rating_histogram_job(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<body:binary>" in text
+
+
+def test_sampling_and_exact_distinct_plans(spark):
+    from starboard.plans import ingest
+
+    assert "TakeOrderedAndProject" in plan_text(ingest.sample_reviews_job(spark, data_dir("sf0.001")))
+    text = plan_text(R.exact_unique_reviewers_job(spark, data_dir("sf0.001")))
+    # Distinct counting is split into a (business, reviewer) aggregation and a
+    # per-business count, each with its own exchange.
+    assert text.count("HashAggregate") >= 4 and text.count("Exchange hashpartitioning") >= 2

@@ -32,7 +32,7 @@ def scan_licenses(
     phrases: list[tuple[str, str]] = PHRASES,
     notices: list[tuple[str, str]] = NOTICES,
     gram: int = 2,
-    min_share: float = 0.8,
+    min_share: float = 0.85,
     max_shift: int = 2,
 ) -> DataFrame:
     """Find license phrases and notices in every text.

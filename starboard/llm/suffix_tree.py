@@ -24,7 +24,9 @@ END_TOKEN = np.uint64(1)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 # Counts are passed on once a task holds this many different ones.
-HELD_COUNTS = 3_000_000
+HELD_COUNTS = 1_500_000
+# A symbol takes about a hundred bytes while its block is worked on.
+BLOCK_BYTES = 1 << 20
 WORDS, CONTEXTS = 0, 1
 
 
@@ -124,7 +126,7 @@ def count_corpus(docs: DataFrame, depth: int) -> DataFrame:
                 )
 
         for batch in batches:
-            for (block,) in text_blocks(batch.column(0)):
+            for (block,) in text_blocks(batch.column(0), max_bytes=BLOCK_BYTES):
                 words = scan_words(block, lower=True)
                 ends = np.full(block.rows, END_TOKEN)
                 held[WORDS].append(np.unique(np.concatenate([words.hash, ends]), return_counts=True))
@@ -216,7 +218,7 @@ def score_texts(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, known, count = shared.value
         for batch in batches:
-            for (block,) in text_blocks(batch.column(1)):
+            for (block,) in text_blocks(batch.column(1), max_bytes=BLOCK_BYTES):
                 words = scan_words(block, lower=True)
                 row = np.concatenate([words.row, np.arange(block.rows)])
                 token = np.concatenate([words.hash, np.full(block.rows, END_TOKEN)])

@@ -182,9 +182,9 @@ def train_spans(docs: DataFrame, max_texts: int = 5_000, max_examples: int = 50_
 
     rows = docs.join(F.broadcast(chosen), "doc_id").select("turn", F.posexplode(described("text")).alias("place", "x"))
     found = rows.orderBy("turn", "place").limit(max_examples).collect()
-    data = np.array([r["x"] for r in found], np.int64).reshape(len(found), -1)
-    if not len(data):
+    if not found:
         return SpanModel(BoostedTrees(0), dict.fromkeys(KINDS, 2.0))
+    data = np.array([r["x"] for r in found], np.int64)
     held = np.arange(len(data)) % 4 == 3
     x, y = data[:, :-1], data[:, -1]
     trees = fit_trees(x[~held], y[~held])

@@ -224,7 +224,7 @@ def score_texts(
                 token = np.concatenate([words.hash, np.full(block.rows, END_TOKEN)])
                 n = _look_up(known, count, token)
                 found = n > 0
-                logs = np.bincount(row[found], np.log10((n[found] + 0.1) / unit), minlength=block.rows)
+                logs = np.bincount(row[found], np.log10((n[found] + 0.1) / unit), minlength=block.rows).astype(float)
                 rare = np.argsort(row[~found], kind="stable")
                 ends = np.concatenate([[0], np.cumsum(np.bincount(row[~found], minlength=block.rows))]).astype(np.int32)
                 at, grams = contexts(block, words, depth)
@@ -237,7 +237,7 @@ def score_texts(
                         pa.array(words.counts + 1),
                         pa.array(np.bincount(row[found], minlength=block.rows)),
                         pa.array(logs),
-                        pa.array(np.bincount(at, np.log10(tree.probability(grams))[group], minlength=block.rows)),
+                        pa.array(np.bincount(at, np.log10(tree.probability(grams))[group], minlength=block.rows).astype(float)),
                         pa.ListArray.from_arrays(ends, token[~found][rare].view(np.int64)),
                     ],
                     ["doc_id", "trained", "n_tokens", "common", "common_score", "score", "rare"],

@@ -28,6 +28,7 @@ from starboard.llm.words import TOKEN_BITS, row_keys, shingle_keys, split_keys,
 BUCKET_BITS = 20
 SLICE_BITS = 14
 RARITY_BITS = 8
+BATCH_BYTES = 8 << 20
 
 
 def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
@@ -120,7 +121,9 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, similarity: Fraction)
                 keep.append(both * (p + q) >= p * total)
             yield batch.select([0, 1]).filter(pa.array(np.concatenate([np.zeros(0, bool), *keep])))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    # Texts in no pair are left out once, before both sides need them.
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = stored(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(paired, "id", "left_semi"), "paired-texts")
     sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     sides = sides.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(similar, "a bigint, b bigint")
@@ -141,6 +144,8 @@ def ngram_components(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     """
     share = Fraction(str(similarity))
     p, q = share.numerator, share.denominator
+    # Verified pairs carry two whole texts a row, so batches are bounded by size.
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     rows = stored(shingle_prefixes(docs, size, share), "shingle-prefixes")
 
     # Equal sets are one node, named after its smallest id.

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_HOUR = 3_600_000
+MS_PER_400_YEARS = 12_622_780_800_000
 
 # The wire format separates fields with a tab and has no quoting.
 FIELD_SEPARATOR = "\t"
@@ -68,9 +69,11 @@ def hour_label(timestamp_hour, time_zone: str = "UTC") -> Column:
     The instant goes to a zone-free wall clock first, so the label does not
     depend on the session time zone.
     """
+    # The label has no year and the calendar repeats every 400 years, so times
+    # that a timestamp can't hold are moved into its range by whole cycles.
     ms = _col(timestamp_hour)
-    # Spark timestamps reach about 290,000 years; farther times have no label.
-    ms = F.when(ms.between(F.lit(-9_000_000_000_000_000), F.lit(9_000_000_000_000_000)), ms)
+    held = ms.between(F.lit(-9_000_000_000_000_000), F.lit(9_000_000_000_000_000))
+    ms = F.when(held, ms).otherwise(F.pmod(ms, F.lit(MS_PER_400_YEARS)))
     local = F.timestamp_millis(ms).cast("timestamp_ntz")
     wall = F.convert_timezone(F.current_timezone(), F.lit(time_zone), local)
     return F.date_format(wall, HOUR_LABEL_FORMAT)

@@ -231,19 +231,23 @@ def merge_sketches_job(spark: SparkSession, tables_dir: str, out: str | None = N
     return unique_reviewers(merge_sketches(spark.read.parquet(out)))
 
 
-def _event_date(timestamp_hour: str) -> Column:
-    # Floor division keeps dates before 1970 right; far-off times map to NULL.
-    days = F.floor(F.col(timestamp_hour) / F.lit(86_400_000))
+def _event_day(timestamp_hour: str) -> Column:
+    """UTC days since 1970, rounded down; any BIGINT time has one."""
+    return F.expr(f"{timestamp_hour} div 86400000 - if({timestamp_hour} % 86400000 < 0, 1, 0)").cast("bigint")
+
+
+def _event_date(event_day: str) -> Column:
+    """The day as a date, or NULL beyond the years that a date can hold."""
+    days = F.col(event_day)
     return F.when(F.abs(days) < F.lit(2_000_000), F.date_from_unix_date(days.cast("int")))
 
 
 def write_daily_sketches(spark: SparkSession, tables_dir: str, out: str) -> str:
-    """Store one reviewer sketch per (UTC event date, business), partitioned
-    by date so a range read touches only its days."""
-    reviews = load_reviews(spark, tables_dir, keep=()).withColumn("event_date", _event_date("timestamp_hour"))
-    reviewer_sketch(reviews, keys=("event_date", "business")).write.mode("overwrite").partitionBy(
-        "event_date"
-    ).parquet(out)
+    """Store one reviewer sketch per (UTC event day, business), partitioned
+    by day so a range read touches only its days."""
+    reviews = load_reviews(spark, tables_dir, keep=()).withColumn("event_day", _event_day("timestamp_hour"))
+    sketches = reviewer_sketch(reviews, keys=("event_day", "business"))
+    sketches.hint("rebalance", "event_day").write.mode("overwrite").partitionBy("event_day").parquet(out)
     return out
 
 
@@ -252,9 +256,9 @@ def unique_reviewers_in_range(spark: SparkSession, sketches_path: str, start_dat
     either end open when None)."""
     daily = spark.read.parquet(sketches_path)
     if start_date is not None:
-        daily = daily.filter(F.col("event_date") >= F.lit(start_date).cast("date"))
+        daily = daily.filter(F.col("event_day") >= F.unix_date(F.lit(start_date).cast("date")))
     if end_date is not None:
-        daily = daily.filter(F.col("event_date") <= F.lit(end_date).cast("date"))
+        daily = daily.filter(F.col("event_day") <= F.unix_date(F.lit(end_date).cast("date")))
     return unique_reviewers(merge_sketches(daily))
 
 
@@ -273,18 +277,18 @@ def unique_reviewers_date_range_job(
 
 
 def daily_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Star counts per (business, event hour) with the hour's UTC event date."""
-    return load_ratings(spark, tables_dir).withColumn("event_date", _event_date("timestamp_hour"))
+    """Star counts per (business, event hour) with the hour's UTC event day."""
+    return load_ratings(spark, tables_dir).withColumn("event_day", _event_day("timestamp_hour"))
 
 
 def daily_five_star_leaderboard_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """For every UTC event day, the top k business-hours by five-star count."""
-    top = top_k_per_group(daily_ratings(spark, tables_dir), ["event_date"], k)
-    return top.select("event_date", "rank", *RATING_COLUMNS)
+    top = top_k_per_group(daily_ratings(spark, tables_dir), ["event_day"], k)
+    return top.select(_event_date("event_day").alias("event_date"), "rank", *RATING_COLUMNS)
 
 
 def daily_rating_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per business and UTC event day: the five star counts, the number of
     counted reviews and their mean stars, for a rating trend chart."""
-    summary = rating_summary(daily_ratings(spark, tables_dir), ["business", "event_date"])
-    return summary.select("business", "event_date", *STAR_COUNT_COLUMNS, "counted_reviews", "mean_stars")
+    summary = rating_summary(daily_ratings(spark, tables_dir), ["business", "event_day"])
+    return summary.select("business", _event_date("event_day").alias("event_date"), *STAR_COUNT_COLUMNS, "counted_reviews", "mean_stars")

@@ -202,12 +202,13 @@ def window_from_entries(
     """Each key's latest live snapshot: snapshots at ``fresh_clocks`` come from
     ``entries``; older ones (at or after ``first_clock``) from
     ``previous_window``.  Returns keys, measure, last_seen, snap_clock."""
-    snaps = [states_at(entries, keys, measure, fresh_clocks, ttl_ms)]
-    union = snaps[0]
-    for s in snaps[1:]:
-        union = union.unionByName(s)
+    columns = [*keys, *measure.columns, "last_seen", "snap_clock"]
+    snaps = states_at(entries, keys, measure, fresh_clocks, ttl_ms).select(*columns)
+    if previous_window is not None:
+        older = F.col("snap_clock").between(F.lit(first_clock), F.lit(min(fresh_clocks) - 1))
+        snaps = snaps.unionByName(previous_window.filter(older).select(*columns))
     value = F.struct(*measure.columns, "last_seen", "snap_clock")
-    latest = union.groupBy(*keys).agg(F.max_by(value, F.col("snap_clock")).alias("v"))
+    latest = snaps.groupBy(*keys).agg(F.max_by(value, F.col("snap_clock")).alias("v"))
     return latest.select(*keys, *[F.col("v." + c).alias(c) for c in measure.columns + ["last_seen", "snap_clock"]])
 
 

@@ -27,12 +27,6 @@ def rating_histogram(reviews: DataFrame, keys=tuple(RATING_KEY)) -> DataFrame:
     return reviews.groupBy(*keys).agg(*star_count_aggs())
 
 
-def add_star_counts(left: DataFrame, right: DataFrame, keys=tuple(RATING_KEY)) -> DataFrame:
-    """Sum two tables of star counts by key (keys in either side survive)."""
-    both = left.select(*keys, *STAR_COUNT_COLUMNS).unionByName(right.select(*keys, *STAR_COUNT_COLUMNS))
-    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in STAR_COUNT_COLUMNS])
-
-
 def leaderboard_order() -> list[Column]:
     """Five-star count descending, then business and hour ascending.
 

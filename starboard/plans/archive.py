@@ -15,9 +15,8 @@ from starboard.sinks.archive import (
     archive_rolled_chunks,
     partition_sizes,
     read_archive,
-    read_rolled_archive,
     write_archive,
-    write_rolled_archive,
+    write_chunk_folders,
 )
 from starboard.sinks.publish import publish_lines
 from starboard.sources.text import read_text
@@ -34,10 +33,12 @@ def sink_archive_partitioned_job(spark: SparkSession, tables_dir: str, out: str
 def sink_archive_rolled_job(
     spark: SparkSession, tables_dir: str, roll_bytes: int = DEFAULT_ROLL_BYTES, out: str | None = None
 ) -> DataFrame:
-    """Archive in files of about ``roll_bytes``; lines and bytes per chunk."""
+    """Archive in files of about ``roll_bytes``, one folder per chunk; lines
+    and bytes per chunk, counted from the rows that were written."""
     out = out or new_work_dir(spark, "archive-rolled")
-    write_rolled_archive(archive_rolled_chunks(load_events(spark, tables_dir), roll_bytes), out)
-    return partition_sizes(read_rolled_archive(spark, out), keys=("dt", "hhmm", "chunk"))
+    chunks = archive_rolled_chunks(load_events(spark, tables_dir), roll_bytes)
+    write_chunk_folders(chunks, out)
+    return partition_sizes(chunks, keys=("dt", "hhmm", "chunk"))
 
 
 def archive_backfill_ratings_job(

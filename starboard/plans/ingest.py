@@ -6,10 +6,10 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starboard.functions.text import stars_label
+from starboard.functions.text import split_fields, stars_label
 from starboard.functions.wire import decode_envelope, encode_line
 from starboard.operators.feeder import feed_reviews
-from starboard.operators.parse import parse_reviews, project_review_columns, sample_reviews
+from starboard.operators.parse import filter_arity, parse_reviews, project_review_columns, sample_reviews
 from starboard.operators.ratings import rating_histogram
 from starboard.schemas import RATING_COLUMNS
 from starboard.session import new_work_dir
@@ -103,18 +103,60 @@ def land_posts(spark: SparkSession, posts: DataFrame, out: str) -> str:
     """The collector's work on received posts: unpack them into events,
     archive every body by arrival day and minute in files of about 10,240
     bytes, and land every event for the analytics stream.  Returns the
-    landing folder; the archive is ``out/archive``."""
-    archive, landed = posixpath.join(out, "archive"), posixpath.join(out, "events")
-    events = posted_events(posts).persist()
-    # Analytics side: events with a landing sequence that keeps post order.
-    seq = (F.col("post_id") * F.lit(1 << 20) + F.col("pos")).alias("event_seq")
-    events.select(seq, "arrival_ts", F.col("body").cast("binary").alias("body")).write.mode("append").parquet(landed)
-    # Archive side.
+    landing folder; the archive is ``out/archive`` and is made from the
+    landed events, so both sides hold the same ones."""
+    archive, landed = posixpath.join(out, "archive"), land_events(posts, posixpath.join(out, "events"))
+    events = spark.read.parquet(landed)
     write_rolled_archive(archive_rolled_chunks(events, order_col="post_id", tie_cols=("pos",)), archive)
-    events.unpersist()
     return landed
 
 
+def land_events(posts: DataFrame, landed: str) -> str:
+    """Write the posts' events where the analytics stream reads them, numbered
+    in scan order, with the post and position each came from."""
+    posted_events(posts).select(
+        F.monotonically_increasing_id().alias("event_seq"),
+        "arrival_ts",
+        F.col("body").cast("binary").alias("body"),
+        "post_id",
+        "pos",
+    ).write.mode("append").parquet(landed)
+    return landed
+
+
+def collector_landed_events_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The events that the collector lands for analytics, read back from
+    where the analytics stream finds them; the raw archive holds the same."""
+    out = out or new_work_dir(spark, "collector")
+    landed = spark.read.parquet(land_posts(spark, load_posts(spark, tables_dir), out))
+    return landed.select("post_id", "pos", "arrival_ts", F.col("body").cast("string").alias("body"))
+
+
+def feeder_delivery_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business, how much of the review dump reached the collector, and
+    how many received events match no review of the dump.
+
+    Both sides are counted per (stars, reviewer, business) before they meet,
+    so repeated reviews and events never multiply each other.
+    """
+    events = decode_envelope(load_posts(spark, tables_dir)).filter(F.col("body").isNotNull())
+    fields = filter_arity(events, "body").select(split_fields("body").alias("f"))
+    sent = fields.select(*[F.get("f", F.lit(i)).alias(c) for i, c in enumerate(("stars", "reviewer", "business"), 1)])
+    stars = F.when(F.col("stars").isNull() | F.isnan("stars"), F.lit("nan")).otherwise(stars_label("stars"))
+    source = load_source(spark, tables_dir).select(
+        stars.alias("stars"), F.col("user_id").alias("reviewer"), F.col("business_id").alias("business")
+    )
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    both = source.select("*", one.alias("s"), none.alias("e")).unionByName(sent.select("*", none.alias("s"), one.alias("e")))
+    matched = both.groupBy("stars", "reviewer", "business").agg(F.sum("s").alias("s"), F.sum("e").alias("e"))
+    return matched.groupBy("business").agg(
+        F.sum("s").alias("source_reviews"),
+        F.sum(F.when(F.col("e") > 0, F.col("s")).otherwise(0)).alias("delivered_reviews"),
+        F.sum("e").alias("events"),
+        F.sum(F.when(F.col("s") == 0, F.col("e")).otherwise(0)).alias("unknown_events"),
+    )
+
+
 def collector_ingest_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The collector over the received posts.  Returns lines and bytes per
     archive partition, as read back from the archive."""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starboard.functions.text import (
+    MS_PER_HOUR,
     accepted_time,
     decode_body,
     first_field,
@@ -20,6 +21,7 @@ from starboard.functions.text import (
 )
 from starboard.functions.wire import encode_envelope
 from starboard.operators import idle
+from starboard.operators.names import merged_spellings, ratings_by_merged_name
 from starboard.operators.parse import (
     decoded_lines,
     filter_arity,
@@ -33,6 +35,7 @@ from starboard.operators.ratings import (
     leaderboard_lines,
     rating_histogram,
     rating_summary,
+    star_count_aggs,
     top_five_star,
     top_k_per_group,
 )
@@ -291,4 +294,41 @@ def daily_rating_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per business and UTC event day: the five star counts, the number of
     counted reviews and their mean stars, for a rating trend chart."""
     summary = rating_summary(daily_ratings(spark, tables_dir), ["business", "event_day"])
-    return summary.select("business", _event_date("event_day").alias("event_date"), *STAR_COUNT_COLUMNS, "counted_reviews", "mean_stars")
+    return summary.select("business", _event_date("event_day").alias("event_date"), *STAR_COUNT_COLUMNS,
+                          "counted_reviews", "mean_stars")
+
+
+def hourly_star_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business and UTC hour of day, the share of each star value among
+    its counted reviews (NULL when it has none)."""
+    hours = load_ratings(spark, tables_dir).withColumn(
+        "hour_of_day", F.pmod(F.expr(f"timestamp_hour div {MS_PER_HOUR}"), F.lit(24)).cast("bigint")
+    )
+    mix = rating_summary(hours, ["business", "hour_of_day"])
+    shares = [F.try_divide(F.col(c).cast("double"), "counted_reviews").alias(c.replace("_count", "_share"))
+              for c in STAR_COUNT_COLUMNS]
+    return mix.select("business", "hour_of_day", "counted_reviews", *shares)
+
+
+def one_vote_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Star counts and mean stars per business where each reviewer has one
+    vote, the latest, so that repeated reviews can't push a rating."""
+    latest = F.max(F.struct("ts_ms", "event_seq", "stars")).alias("vote")
+    votes = load_reviews(spark, tables_dir).groupBy("business", "reviewer").agg(latest)
+    counts = votes.select("business", "vote.stars").groupBy("business").agg(
+        F.count(F.lit(1)).alias("reviewers"), *star_count_aggs()
+    )
+    return rating_summary(counts, ["business", "reviewers"]).select(
+        "business", "reviewers", *STAR_COUNT_COLUMNS, "mean_stars"
+    )
+
+
+def business_name_merge_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Star counts per business over all spellings of its name that differ
+    only in case, white space or Unicode form.  ``out`` keeps the table from
+    every spelling to its business."""
+    out = out or new_work_dir(spark, "spellings")
+    reviews = load_reviews(spark, tables_dir, keep=())
+    counted = reviews.groupBy("business").agg(F.count(F.lit(1)).alias("reviews"), *star_count_aggs())
+    merged_spellings(counted).write.mode("overwrite").parquet(out)
+    return ratings_by_merged_name(spark.read.parquet(out))

@@ -420,3 +420,69 @@ def source_replay_star_counts_sql(ts_ms: int) -> str:
 {_parsed_text_cte("wire", "value")}
 SELECT business, timestamp_hour,{_STAR_COUNTS}
 FROM t_reviews GROUP BY business, timestamp_hour"""
+
+HOURLY_STAR_MIX_SQL = f"""WITH {PARSED_REVIEWS_CTE},
+counts AS (
+    SELECT business, CAST(((timestamp_hour // 3600000) % 24 + 24) % 24 AS BIGINT) AS hour_of_day,{_STAR_COUNTS},
+           count(*) FILTER (WHERE stars IN ('1.0', '2.0', '3.0', '4.0', '5.0')) AS counted
+    FROM reviews GROUP BY ALL
+)
+SELECT business, hour_of_day, counted, one_star_count / nullif(counted, 0), two_star_count / nullif(counted, 0),
+       three_star_count / nullif(counted, 0), four_star_count / nullif(counted, 0), five_star_count / nullif(counted, 0)
+FROM counts"""
+
+ONE_VOTE_RATINGS_SQL = f"""WITH {PARSED_REVIEWS_CTE},
+votes AS (
+    SELECT business, stars FROM reviews
+    QUALIFY row_number() OVER (PARTITION BY business, reviewer ORDER BY ts_ms DESC, event_seq DESC) = 1
+)
+SELECT business, count(*) AS reviewers,{_STAR_COUNTS},
+       avg(try_cast(stars AS DOUBLE)) FILTER (WHERE stars IN ('1.0', '2.0', '3.0', '4.0', '5.0')) AS mean_stars
+FROM votes GROUP BY business"""
+
+RATING_EXPIRY_SQL = f"""WITH {_CLOCKED_CTE},
+gaps AS (
+    SELECT *, coalesce(clock - lag(clock) OVER (PARTITION BY business, timestamp_hour ORDER BY clock), 0) AS idle
+    FROM clocked
+),
+restarts AS (
+    SELECT business, timestamp_hour, max(clock) FILTER (WHERE idle > 36000000) AS restart FROM gaps GROUP BY ALL
+)
+SELECT business, timestamp_hour, count(*) AS reviews, 1 + count(*) FILTER (WHERE idle > 36000000) AS runs,
+       count(*) FILTER (WHERE clock < restart) AS lost_reviews, max(idle) AS longest_idle_ms
+FROM gaps JOIN restarts USING (business, timestamp_hour) GROUP BY business, timestamp_hour"""
+
+LANDED_EVENTS_SQL = f"""WITH {ENVELOPE_ELEMENTS_CTE}
+SELECT post_id, pos, received_ts AS arrival_ts, coalesce(body, '') AS body FROM envelope_events"""
+
+FEEDER_DELIVERY_SQL = f"""WITH {ENVELOPE_ELEMENTS_CTE},
+sent AS (
+    SELECT f[2] AS stars, f[3] AS reviewer, f[4] AS business
+    FROM (SELECT string_split(rtrim(body, chr(9)), chr(9)) AS f FROM envelope_events) WHERE len(f) = 4
+),
+source AS (
+    SELECT coalesce(CAST(stars AS VARCHAR), 'nan') AS stars, user_id AS reviewer, business_id AS business
+    FROM review_source
+),
+counts AS (
+    SELECT business, 1 AS source_reviews,
+           CAST((stars, reviewer, business) IN (SELECT (stars, reviewer, business) FROM sent) AS INT) AS delivered,
+           0 AS events, 0 AS unknown_events
+    FROM source
+    UNION ALL
+    SELECT business, 0, 0, 1,
+           CAST((stars, reviewer, business) NOT IN (SELECT (stars, reviewer, business) FROM source) AS INT)
+    FROM sent
+)
+SELECT business, CAST(sum(source_reviews) AS BIGINT), CAST(sum(delivered) AS BIGINT), CAST(sum(events) AS BIGINT),
+       CAST(sum(unknown_events) AS BIGINT)
+FROM counts GROUP BY business"""
+
+SERVED_RATINGS_SQL = f"""WITH {PARSED_REVIEWS_CTE},
+cut AS (SELECT date_trunc('day', max({_utc("arrival_ts")})) AS start FROM review_lines),
+counted AS (
+    SELECT DISTINCT ON (event_seq) business, timestamp_hour, stars FROM reviews, cut WHERE {_utc("arrival_ts")} < start
+    UNION ALL
+    SELECT business, timestamp_hour, stars FROM reviews, cut WHERE {_utc("arrival_ts")} >= start
+)
+SELECT business, timestamp_hour,{_STAR_COUNTS} FROM counted GROUP BY business, timestamp_hour"""

@@ -1,11 +1,9 @@
 """Fixed schemas of the records the engine reads and writes."""
 
 from pyspark.sql.types import (
-    ArrayType,
     BinaryType,
     DoubleType,
     LongType,
-    MapType,
     StringType,
     StructField,
     StructType,
@@ -31,16 +29,6 @@ POST_SCHEMA = StructType(
     ]
 )
 
-# The JSON envelope a feeder posts: an array of {headers, body}.
-ENVELOPE_SCHEMA = ArrayType(
-    StructType(
-        [
-            StructField("headers", MapType(StringType(), StringType())),
-            StructField("body", StringType()),
-        ]
-    )
-)
-
 # The review dump the feeder samples from.
 REVIEW_SOURCE_SCHEMA = StructType(
     [
@@ -56,9 +44,6 @@ REVIEW_SOURCE_SCHEMA = StructType(
     ]
 )
 
-# One parsed review.
-REVIEW_COLUMNS = ["timestamp_hour", "stars", "reviewer", "business"]
-
 # Star-count columns of a rating row, for the star texts '1.0' .. '5.0'.
 STAR_COUNT_COLUMNS = [
     "one_star_count",

@@ -27,6 +27,7 @@ def read_event_stream(
     path: str,
     max_files_per_trigger: int | None = None,
     schema=EVENT_SCHEMA,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Collector events as a replayable file stream with a fixed schema.
 
@@ -38,6 +39,8 @@ def read_event_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if is_file(spark, path):
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)

@@ -15,12 +15,12 @@ import posixpath
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starboard import fs
 from starboard.operators import idle
-from starboard.operators.parse import parse_events
+from starboard.operators.parse import classify_lines, decoded_lines, reviews_from_classified
 from starboard.operators.ratings import leaderboard_lines, ranked
 from starboard.operators.sketches import DEFAULT_LG_K, top_unique_reviewers
 from starboard.schemas import RATING_COLUMNS, RATING_KEY
@@ -123,6 +123,7 @@ class IdleStateJob:
     states: list
     clock: object = None
     view_prefix: str | None = None
+    keep: Column | None = None
     print_reports: bool = False
     out: object = print
     batch_log: list = field(default_factory=list)
@@ -133,12 +134,15 @@ class IdleStateJob:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tables = VersionedTables(spark, self.root)
-        batch = batch.persist()
         clock_col = self.clock if self.clock is not None else idle.slice_clock("arrival_ts")
-        stats = batch.agg(F.count(F.lit(1)).alias("n"), F.max(clock_col).alias("c")).first()
+        # One stored copy of the parsed fields serves the raw line count, the
+        # clock and every state.
+        lines = classify_lines(decoded_lines(batch.withColumn("clock", clock_col)))
+        lines = lines.select("clock", "fields", "ts_ms", "reason").persist()
+        stats = lines.agg(F.count(F.lit(1)).alias("n"), F.max("clock").alias("c")).first()
         received_ms = int(time.time() * 1000)
         total = int(stats["n"])
-        msg = f"batch received at: {received_ms}, total reviews: {total}"
+        msg = f"batch {batch_id}: received_ms={received_ms} lines={total}"
         log.info(msg)
         if self.print_reports:
             self.out(msg)
@@ -148,24 +152,21 @@ class IdleStateJob:
                                   "batch_id bigint, received_ms bigint, total_reviews bigint"),
             posixpath.join(self.root, "batch_counts"), batch_id,
         )
-        rows = parse_events(batch.withColumn("clock", clock_col), keep=("clock", "arrival_ts"))
-        if len(self.states) > 1:
-            rows = rows.persist()
+        rows = reviews_from_classified(lines, keep=("clock",))
         meta = tables.latest_before("meta", batch_id)
         prev_clock = None
         if meta is not None:
             prev_clock = json.loads(tables.read("meta", meta).first()["json"])["clock"]
         clock = stats["c"] if stats["c"] is not None else prev_clock
         if clock is None:
-            batch.unpersist()
+            lines.unpersist()
             return
         clock = int(clock if prev_clock is None else max(clock, prev_clock))
         results = {}
         for st in self.states:
             results[st.name] = st.advance(tables, rows, batch_id, clock, meta, prev_clock)
         tables.write("meta", batch_id, spark.createDataFrame([(json.dumps({"clock": clock}),)], "json string"))
-        rows.unpersist()
-        batch.unpersist()
+        lines.unpersist()
         self.publish(results, clock)
         self.prune(tables, batch_id)
 
@@ -185,7 +186,7 @@ class IdleStateJob:
         if "ratings" in results:
             state, window = results["ratings"]
             if self.view_prefix and window is not None:
-                publish_view(window_table(window, clock), f"{self.view_prefix}rating_window")
+                publish_view(window_table(window, clock, self.keep), f"{self.view_prefix}rating_window")
             if self.print_reports:
                 print_report(leaderboard_lines(state), FIVE_STAR_TITLE, out=self.out)
         if "reviewers" in results:
@@ -205,6 +206,16 @@ def window_table(window: DataFrame, clock: int, keep=None, slide_ms: int = idle.
     return out if keep is None else out.filter(keep)
 
 
+def final_state(spark: SparkSession, root: str, state: IdleState) -> DataFrame:
+    """The live state after the last completed batch; empty when no batch had rows."""
+    found = final_version(spark, root, state.name)
+    if found is not None:
+        return found
+    types = {"business": "string", "sketch": "binary"}
+    return spark.createDataFrame([], ", ".join(f"{c} {types.get(c, 'bigint')}"
+                                               for c in [*state.keys, *state.measure.columns, "last_seen"]))
+
+
 def final_version(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The state written by the last completed batch."""
     tables = VersionedTables(spark, root)

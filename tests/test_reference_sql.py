@@ -27,6 +27,8 @@ CASES = [
     (R.exact_unique_reviewers_job, S.EXACT_REVIEWERS_SQL, False),
     (R.daily_five_star_leaderboard_job, S.DAILY_FIVE_STAR_BOARD_SQL, False),
     (R.daily_rating_summary_job, S.DAILY_RATING_SUMMARY_SQL, False),
+    (R.hourly_star_mix_job, S.HOURLY_STAR_MIX_SQL, False),
+    (R.one_vote_ratings_job, S.ONE_VOTE_RATINGS_SQL, False),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from starboard.plans import archive, ingest, state, streams
+from starboard.plans import archive, expiry, ingest, serving, state, streams
 from starboard.plans import sql as S
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
@@ -26,6 +26,10 @@ CASES = [
     (streams.stream_rating_ttl_job, S.IDLE_STAR_COUNTS_SQL, False, ["sf0.01", "odd"]),
     (streams.stream_latest_in_window_job, S.WINDOW_LATEST_SQL, False, ["sf0.01", "odd"]),
     (streams.review_stream_job, S.IDLE_STAR_COUNTS_SQL, False, ["sf0.01"]),
+    (expiry.rating_expiry_audit_job, S.RATING_EXPIRY_SQL, False, ["sf0.01", "odd"]),
+    (ingest.collector_landed_events_job, S.LANDED_EVENTS_SQL, False, ["sf0.001", "odd"]),
+    (ingest.feeder_delivery_audit_job, S.FEEDER_DELIVERY_SQL, False, ["sf0.01", "odd"]),
+    (serving.serving_view_job, S.SERVED_RATINGS_SQL, False, ["sf0.01", "odd"]),
     (state.rating_state_upsert_job, S.STATE_UPSERT_SQL, False, ["sf0.01"]),
 ]
 

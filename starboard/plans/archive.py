@@ -62,9 +62,8 @@ def archive_backfill_ratings_job(
 def sink_tsv_publish_job(spark: SparkSession, tables_dir: str, dest: str | None = None) -> DataFrame:
     """Publish every body that is valid UTF-8 and has no carriage return as
     whole text files into ``dest``; returns the lines read back."""
-    root = new_work_dir(spark, "publish")
-    dest = dest or posixpath.join(root, "watched")
+    dest = dest or posixpath.join(new_work_dir(spark, "publish"), "watched")
     text = F.col("body").cast("string")
     lines = load_events(spark, tables_dir).filter(F.is_valid_utf8(text) & ~F.contains(text, F.lit("\r")))
-    publish_lines(lines.select(text.alias("value")), dest, staging_root=root)
+    publish_lines(lines.select(text.alias("value")), dest)
     return read_text(spark, dest)

@@ -58,7 +58,10 @@ def review_generator_job(
         n = part.rstrip("/").rsplit("=", 1)[-1]
         for i, f in enumerate(fs.list_files(spark, part)):
             suffix = "" if i == 0 else f"_{i}"
-            fs.rename(spark, f, posixpath.join(dest, f"data_{start_ms}_{n}{suffix}.txt"))
+            target = posixpath.join(dest, f"data_{start_ms}_{n}{suffix}.txt")
+            # Some stores replace an existing file, others refuse without an error.
+            if fs.exists(spark, target) or not fs.rename(spark, f, target):
+                raise FileExistsError(f"could not publish {target}")
     return rows
 
 

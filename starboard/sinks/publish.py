@@ -1,30 +1,14 @@
 """Publish whole text files into a folder that stream readers watch."""
 
-import posixpath
-import uuid
-
 from pyspark.sql import DataFrame
 
-from starboard import fs
-
 
-def publish_lines(lines: DataFrame, dest: str, staging_root: str, value: str = "value") -> list[str]:
-    """Write ``lines`` to a staging folder, then move each finished file into
-    ``dest`` under a new unique name.
+def publish_lines(lines: DataFrame, dest: str, value: str = "value") -> None:
+    """Append ``lines`` to ``dest`` as new text files.
 
-    A stream reader of ``dest`` therefore sees every file whole or not at
-    all, and appending never replaces a file already published.  Returns the
-    published paths.
+    Spark's committer writes them to a hidden folder under ``dest``, which
+    readers skip, and moves them into place under new unique names when the
+    whole write has succeeded.  So a reader never sees part of a file, and files
+    already published are never replaced.
     """
-    spark = lines.sparkSession
-    stage = posixpath.join(staging_root, f"stage-{uuid.uuid4().hex}")
-    lines.select(value).write.mode("error").option("compression", "none").text(stage)
-    fs.mkdirs(spark, dest)
-    published = []
-    for src in fs.list_files(spark, stage):
-        target = posixpath.join(dest, f"data-{uuid.uuid4().hex}.txt")
-        if not fs.rename(spark, src, target):
-            raise IOError(f"could not publish {src} to {target}")
-        published.append(target)
-    fs.delete(spark, stage)
-    return published
+    lines.select(value).write.mode("append").option("compression", "none").text(dest)

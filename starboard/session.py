@@ -7,7 +7,6 @@ test) does ``work_root`` set one.
 """
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,7 +42,11 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="starboard-")
+        # On the default file system, which all machines of a cluster share.
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        files = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.get(conf)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"/tmp/starboard-{uuid.uuid4().hex[:12]}")
+        root = files.makeQualified(folder).toString()
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

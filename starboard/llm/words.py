@@ -42,6 +42,13 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct numbers.  One sort is many times faster here than the
+    hash table that numpy's ``unique`` fills."""
+    values = np.sort(values)
+    return values[np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]])]
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread a 64-bit value over all its bits."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -167,7 +174,7 @@ def shingle_keys(block: TextBlock, size: int) -> np.ndarray:
         for k in range(n):
             short = mix(short * np.uint64(0xD6E8FEB86659FD93) + words.hash[begin[rows] + k])
         keys.append(row_keys(rows, short))
-    return np.unique(np.concatenate(keys))
+    return distinct(np.concatenate(keys))
 
 
 def split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

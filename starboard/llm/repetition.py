@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starboard.llm.words import SPACE, TextBlock, row_keys, scan_words, span_hashes, text_blocks, windows
+from starboard.llm.words import SPACE, TextBlock, distinct, row_keys, scan_words, span_hashes, split_keys, text_blocks, windows
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -77,15 +77,15 @@ def measure(block: TextBlock, min_repeat_words: int) -> dict[str, np.ndarray]:
     }
 
     breaks = np.flatnonzero(data == 10)
-    edges = np.unique(np.concatenate([offsets, breaks, breaks + 1]))
+    edges = distinct(np.concatenate([offsets, breaks, breaks + 1]))
     filled = np.zeros(len(data) + 1, np.int64)
     np.cumsum(inside, out=filled[1:])
     lines = np.flatnonzero(filled[edges[1:]] > filled[edges[:-1]])
     start, end = edges[lines], edges[lines + 1]
     row = np.searchsorted(offsets, start, "right") - 1
     (line_hash,) = span_hashes(block, [(start, end)])
-    distinct = (np.unique(row_keys(row, line_hash)) >> np.uint64(52)).astype(np.int64)
-    out["n_dup_lines"] = np.bincount(row, minlength=block.rows) - np.bincount(distinct, minlength=block.rows)
+    distinct_row, _ = split_keys(distinct(row_keys(row, line_hash)))
+    out["n_dup_lines"] = np.bincount(row, minlength=block.rows) - np.bincount(distinct_row, minlength=block.rows)
 
     def covered(size: int) -> tuple[np.ndarray, np.ndarray]:
         first, h = windows(words, size)
@@ -93,7 +93,7 @@ def measure(block: TextBlock, min_repeat_words: int) -> dict[str, np.ndarray]:
         depth = np.zeros(len(words.hash) + 1, np.int64)
         depth[twice] += 1
         depth[twice + size] -= 1
-        return np.bincount(words.row[np.cumsum(depth[:-1]) > 0], minlength=block.rows), np.unique(words.row[twice])
+        return np.bincount(words.row[np.cumsum(depth[:-1]) > 0], minlength=block.rows), distinct(words.row[twice])
 
     out["n_repeat_words"], _ = covered(REPEAT_WINDOW)
     # Only a row in which some window of the least length occurs twice has a repeated passage.

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starboard.llm.words import TextBlock, row_keys, scan_words, split_keys, text_blocks, windows
+from starboard.llm.words import TextBlock, distinct, row_keys, scan_words, split_keys, text_blocks, windows
 
 # Weights of the model: 2^20 numbers.
 WEIGHT_BITS = 20
@@ -23,7 +23,7 @@ def features(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     first, pairs = windows(words, 2)
     keys = np.concatenate([row_keys(words.row, words.hash), row_keys(words.row[first], pairs)])
     shift = np.uint64(52 - WEIGHT_BITS)
-    row, index = split_keys(np.unique(keys >> shift << shift))
+    row, index = split_keys(distinct(keys >> shift << shift))
     return row, (index >> shift).astype(np.int32)
 
 

@@ -1,6 +1,5 @@
 """Packing tokenised documents into training sequences of equal cost."""
 
-import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -128,32 +127,26 @@ def pack(sizes: np.ndarray, length: int, linear: float) -> list[tuple[int, int,
         if n > start:
             rests.append((n - start, doc, start))
     filled = [0] * len(room)
-    by_cost = [(0.0, s) for s in range(used, len(room))]
-    heapq.heapify(by_cost)
+    cost = np.zeros(len(room))
+    free = np.array(room, np.int64)
+    free[:used] = 0
     rests.sort(key=lambda r: (-r[0], r[1]))
-
-    def put(n: int, doc: int, start: int, cost: float, s: int) -> None:
-        pieces.append((doc, start, n, s, filled[s]))
-        filled[s] += n
-        if filled[s] < room[s]:
-            heapq.heappush(by_cost, (cost + linear * n + n * n, s))
-
     leftover = []
     for n, doc, start in rests:
-        passed = []
-        while by_cost and room[by_cost[0][1]] - filled[by_cost[0][1]] < n and len(passed) < 64:
-            passed.append(heapq.heappop(by_cost))
-        if by_cost and room[by_cost[0][1]] - filled[by_cost[0][1]] >= n:
-            put(n, doc, start, *heapq.heappop(by_cost))
-        else:
+        fitting = np.where(free >= n, cost, np.inf)
+        s = int(fitting.argmin())
+        if fitting[s] == np.inf:
             leftover.append((n, doc, start))
-        for entry in passed:
-            heapq.heappush(by_cost, entry)
-    gaps = sorted(by_cost, key=lambda e: filled[e[1]] - room[e[1]])
+            continue
+        pieces.append((doc, start, n, s, filled[s]))
+        filled[s] += n
+        free[s] -= n
+        cost[s] += linear * n + n * n
+    gaps = np.argsort(-free, kind="stable").tolist()
     at = 0
     for n, doc, start in leftover:
         while n:
-            s = gaps[at][1]
+            s = gaps[at]
             part = min(n, room[s] - filled[s])
             pieces.append((doc, start, part, s, filled[s]))
             filled[s] += part

@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -26,6 +27,22 @@ def test_every_token_has_one_place(sizes):
     assert sorted(used.values()) == sorted(sequence_sizes(sum(sizes), 16))
 
 
+def test_documents_stay_whole_while_a_sequence_has_room():
+    """As many are cut as when the cheapest fitting sequence is sought one by one."""
+    sizes = np.random.default_rng(1).lognormal(6, 1.2, 3000).astype(np.int64).clip(1, 4095)
+    room, cost, cut = sequence_sizes(int(sizes.sum()), 4096), {}, 0
+    for n in sorted(sizes.tolist(), reverse=True):
+        fitting = [s for s in range(len(room)) if room[s] >= n]
+        if fitting:
+            s = min(fitting, key=lambda s: (cost.get(s, 0), s))
+            room[s] -= n
+            cost[s] = cost.get(s, 0) + 4096 * n + n * n
+        else:
+            cut += 1
+    pieces = Counter(doc for doc, *_ in pack(sizes, 4096, 4096.0))
+    assert sum(n > 1 for n in pieces.values()) <= cut
+
+
 def test_ids_are_the_tokenizers(odd_documents):
     out = pack_documents(odd_documents.filter("doc_id is not null").dropDuplicates(["doc_id"]), FILE, end_id=2).collect()
     tokenizer = Tokenizer.from_file(FILE)

@@ -6,6 +6,7 @@ further spans, and boosted trees decide on them by format and context.
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starboard.llm.boosted_trees import VALUES, BoostedTrees, fit_trees
+from starboard.llm.tables import stored
 
 KINDS = ("email", "ip", "card", "phone")
 MASKS = {k: f"[{k.upper()}]" for k in KINDS}
@@ -30,6 +32,12 @@ NUMBER = re.compile(r"[+(]?[0-9](?:[ ().,/-]{0,3}[0-9]){6,}+")
 SPELLED = re.compile(r"[\[(]at[\])]", re.IGNORECASE)
 AROUND_AT = re.compile(r"([A-Za-z0-9._%+-]{1,64}) ?$")
 AFTER_AT = re.compile(r" ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{1,63})+", re.IGNORECASE)
+# Forms in which phone and card numbers are personal data though not strict: local phone numbers with an area
+# code, and cards in groups of four with any separators.
+LOCAL_PHONE = re.compile(
+    r"\([0-9]{2,5}\) ?[0-9]{3,4}[ .-]?[0-9]{3,5}|[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}|0[0-9]{1,4}[ /-][0-9]{3,8}(?:[ -][0-9]{2,5})*"
+)
+CARD_GROUPS = re.compile(r"[0-9]{4}(?:[ .,/-]{1,3}[0-9]{4}){3}")
 HINTS = {
     "email": re.compile(r"mail|contact|write to", re.IGNORECASE),
     "ip": re.compile(r"\bip\b|host|server|address", re.IGNORECASE),
@@ -115,12 +123,24 @@ def describe(text: str, span: Span) -> list[int]:
     return [min(int(v), VALUES - 1) for v in values]
 
 
+def may_be_personal(text: str, span: Span) -> bool:
+    """Whether a proposal has the form of personal data that isn't written strictly."""
+    start, end, kind = span
+    inside = text[start:end]
+    if kind == "phone":
+        return LOCAL_PHONE.fullmatch(inside) is not None
+    if kind == "card":
+        return CARD_GROUPS.fullmatch(inside) is not None and passes_luhn(re.sub(r"[^0-9]", "", inside))
+    return kind == "email"
+
+
 def examples(text: str) -> list[tuple[list[int], int]]:
     """Described spans and whether they are personal data.
 
     Strict spans are, and so are phone numbers written without their country
     code, cards with other separators and spelled-out addresses, which are made from them.  Proposals
-    that touch no strict span aren't, nor is a strict span under another kind.
+    that touch no strict span aren't, nor is a strict span under another kind.  Proposals in one of
+    the made forms may be either, and are no examples.
     """
     strict = strict_spans(text)
     out = []
@@ -138,11 +158,17 @@ def examples(text: str) -> list[tuple[list[int], int]]:
         out += [(describe(text, (start, end, kind)), 1), (describe(changed, (at, at + len(other), kind)), 1)]
         out += [(describe(text, (start, end, k)), 0) for k in KINDS if k != kind and k != "email"]
     for span in proposals(text):
-        if all(span[1] <= s or span[0] >= e for s, e, _ in strict):
+        if not may_be_personal(text, span) and all(span[1] <= s or span[0] >= e for s, e, _ in strict):
             out.append((describe(text, span), 0))
     return out
 
 
+def groups_of(text: str) -> list[str]:
+    """What a text can teach: the kinds of its strict spans, and whether it has other numbers."""
+    found = {kind for _, _, kind in strict_spans(text)}
+    return sorted(found | {"number"} if NUMBER.search(text) else found)
+
+
 @dataclass
 class SpanModel:
     trees: BoostedTrees
@@ -168,24 +194,36 @@ class SpanModel:
 def train_spans(docs: DataFrame, max_texts: int = 5_000, max_examples: int = 50_000, precision: float = 0.995) -> SpanModel:
     """Fit the trees and their thresholds.
 
-    Examples come from at most ``max_texts`` whole texts, chosen by a hash of
-    their ids, and are ``max_examples`` at most.  A quarter of them is held
-    back: a kind's threshold is the lowest at which its accepted spans there are
-    right with the given ``precision``.  A kind without such a threshold, or
-    without examples, accepts strict spans alone.
+    Examples come from at most ``max_texts`` whole texts for each kind of strict
+    span, and as many with long numbers, chosen by a hash of their ids; so a rare
+    kind has examples too.  Each kind has ``max_examples`` / 4 at most.  A quarter of
+    them is held back: a kind's threshold is the lowest at which its accepted
+    spans there are right with the given ``precision``.  A kind without such a
+    threshold, or without examples, accepts strict spans alone.
     """
-    chosen = docs.select("doc_id").dropna().distinct().withColumn("turn", F.xxhash64("doc_id")).orderBy("turn", "doc_id").limit(max_texts)
+
+    @F.pandas_udf("array<string>")
+    def taught(texts: pd.Series) -> pd.Series:
+        return pd.Series([groups_of(t or "") for t in texts], dtype=object)
 
     @F.pandas_udf("array<array<int>>")
     def described(texts: pd.Series) -> pd.Series:
         return pd.Series([[x + [y] for x, y in examples(t or "")] for t in texts])
 
+    ids = docs.filter("doc_id is not null").select("doc_id", F.xxhash64("doc_id").alias("turn"), F.explode(taught("text")).alias("group"))
+    ids = stored(ids.distinct(), "taught-kinds")
+    chosen = [ids.filter(F.col("group") == g).orderBy("turn", "doc_id").limit(max_texts) for g in (*KINDS, "number")]
+    chosen = reduce(DataFrame.union, chosen).select("doc_id", "turn").distinct()
     rows = docs.join(F.broadcast(chosen), "doc_id").select("turn", F.posexplode(described("text")).alias("place", "x"))
-    found = rows.orderBy("turn", "place").limit(max_examples).collect()
+    rows = stored(rows, "span-examples")
+    found = []
+    for k in range(len(KINDS)):
+        found += rows.filter(F.col("x")[0] == k).orderBy("turn", "place", "x").limit(max_examples // len(KINDS)).collect()
     if not found:
         return SpanModel(BoostedTrees(0), dict.fromkeys(KINDS, 2.0))
     data = np.array([r["x"] for r in found], np.int64)
-    held = np.arange(len(data)) % 4 == 3
+    # Strict and made spans alternate, so every fourth would be of one sort only.
+    held = np.random.default_rng(0).permutation(len(data)) % 4 == 3
     x, y = data[:, :-1], data[:, -1]
     trees = fit_trees(x[~held], y[~held])
     p, thresholds = trees.probability(x), {}
@@ -195,7 +233,9 @@ def train_spans(docs: DataFrame, max_texts: int = 5_000, max_examples: int = 50_
         score, right = p[own][order], np.cumsum(y[own][order]) / np.arange(1, own.sum() + 1)
         last = np.append(score[1:] < score[:-1], True)[: len(score)]
         good = np.flatnonzero(last & (right >= precision))
-        thresholds[kind] = max(float(score[good[-1]]), 0.5) if len(good) else 2.0
+        # When all may be accepted, nothing speaks for a threshold over even chances.
+        everything = len(good) and good[-1] == len(score) - 1
+        thresholds[kind] = 0.5 if everything else max(float(score[good[-1]]), 0.5) if len(good) else 2.0
     return SpanModel(trees, thresholds)
 
 

@@ -1,3 +1,4 @@
+import random
 import re
 
 from hypothesis import given, settings
@@ -50,6 +51,21 @@ def test_whole_texts(spark):
     assert clean[5] is None and clean[7] == TEXTS[7]
 
 
+def test_local_numbers_and_spelled_addresses_are_found(spark):
+    """Made-up texts: few in a wider form among many strict ones and other numbers, all in a large corpus."""
+    r, texts = random.Random(1), []
+    for i in range(3000):
+        area, a, b = r.randrange(200, 999), r.randrange(200, 999), r.randrange(1000, 9999)
+        texts.append(f"please call +1 ({area}) {a}-{b} today" if i % 10 else f"please call ({area}) {a}-{b} today")
+        texts.append(f"write to jo{i}@mail{a}.com now" if i % 10 else f"write to jo{i} (at) mail{a} (dot) com now")
+        texts.append(f"part {r.randrange(10**8, 10**9)} of {r.randrange(1900, 2030)}-{r.randrange(10, 13)}-{r.randrange(10, 29)} was built")
+    docs = spark.createDataFrame(list(enumerate(texts + ["nothing here"] * 20_000)), "doc_id bigint, text string")
+    model = train_spans(docs, max_texts=1000)
+    asked = ["please call (906) 555-7738 today", "write to jo (at) example (dot) com now", "part 123456789 of 2019-11-12 was built"]
+    found = [[(t[s:e], kind) for s, e, kind in spans] for t, spans in zip(asked, model.judge(asked))]
+    assert found == [[("(906) 555-7738", "phone")], [("jo (at) example (dot) com", "email")], []]
+
+
 def test_odd_rows(odd_documents):
     model = train_spans(odd_documents)
     assert find_personal_data(odd_documents, model).count() == odd_documents.count()

@@ -23,16 +23,23 @@ NOTICES = [
     ("cc-by", "licensed under cc by 4 0"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by-sa", "licensed under cc by sa 4 0"),
+    ("cc-by-nd", "licensed under cc by nd 4 0"),
+    ("cc-by-nc-sa", "licensed under cc by nc sa 4 0"),
+    ("cc-by-nc-nd", "licensed under cc by nc nd 4 0"),
     ("mpl", "subject to the terms of the mozilla public license v 2 0"),
 ]
 
+# Words that a changed notice must still hold, as other licenses have the same wording around them.
+NAMES = {"apache": "apache", "gpl": "general", "mpl": "mozilla"}
+
 
 def scan_licenses(
     docs: DataFrame,
     phrases: list[tuple[str, str]] = PHRASES,
     notices: list[tuple[str, str]] = NOTICES,
+    names: dict[str, str] = NAMES,
     gram: int = 2,
-    min_share: float = 0.85,
+    min_share: float = 0.6,
     max_shift: int = 2,
 ) -> DataFrame:
     """Find license phrases and notices in every text.
@@ -41,8 +48,10 @@ def scan_licenses(
     templates.  Hits of one copy of a template lie on one diagonal (place in
     the text less place in the template).  Diagonals up to ``max_shift`` apart
     are merged, as added or lost words shift them, and a span is accepted when
-    ``min_share`` of the template's runs are found in it.  A phrase must be
-    found whole.
+    ``min_share`` of the template's runs are found in it, one with the label's
+    word in ``names`` among them.  A phrase must be found whole.  A notice gives
+    way to a span of another label that overlaps it and has a higher share, or
+    the same share of a longer template.
 
     Returns one row for each row of ``docs`` (``doc_id``, ``text``): ``doc_id``,
     ``n_words`` and ``spans``, an array of (label, start, end, share, exact)
@@ -63,7 +72,11 @@ def scan_licenses(
         return F.slice(runs, 1, F.greatest(F.size(words) - (gram - 1), F.lit(0)))
 
     templates = spark.createDataFrame(listed, "template int, label string, words array<string>, exact boolean")
-    grams = templates.select("template", F.posexplode(hashed("words")).alias("at", "gram"))
+    grams = templates.select("template", "label", "words", F.posexplode(hashed("words")).alias("at", "gram"))
+    named = F.lit(True)
+    for label, name in names.items():
+        named = F.when(F.col("label") == label, F.array_contains(F.slice("words", F.col("at") + 1, gram), name)).otherwise(named)
+    grams = grams.select("template", "at", "gram", named.alias("named"))
 
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), BETWEEN_WORDS), lambda w: w != "")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words.alias("words"))
@@ -74,7 +87,7 @@ def scan_licenses(
 
     key = ["doc_id", "text_key", "n_words"]
     diagonals = hits.groupBy(*key, "template", (F.col("place") - 1 - F.col("at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last")
+        F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"), F.max("named").alias("named")
     )
     text = Window.partitionBy(*key)
     by_diagonal = Window.partitionBy(*key, "template").orderBy("diagonal")
@@ -86,12 +99,29 @@ def scan_licenses(
         counted.join(info, "template", "left")
         .withColumn("cluster", F.sum(F.when(F.col("exact") | new, 1).otherwise(0)).over(by_diagonal))
         .groupBy(*key, "copies", "template", "label", "exact", "runs", "cluster")
-        .agg((F.sum("votes") / F.col("copies")).alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
+        .agg(
+            (F.sum("votes") / F.col("copies")).alias("votes"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max("named").alias("named"),
+        )
         .withColumn("share", F.least(F.col("votes") / F.col("runs"), F.lit(1.0)))
     )
     # A notice's words must also stand close together.
     near = F.col("last") - F.col("first") < F.col("runs") + max_shift * gram
-    accepted = F.when(F.col("exact"), F.col("share") == 1.0).otherwise((F.col("share") >= min_share) & near)
+    accepted = F.when(F.col("exact"), F.col("share") == 1.0).otherwise((F.col("share") >= min_share) & near & F.col("named"))
+    # Spans that overlap begin no further apart than the longest is wide.
+    width = max(len(words) for _, _, words, _ in listed) + max_shift * gram
+    around = Window.partitionBy(*key).orderBy("first").rangeBetween(-width, width)
+    rivals = F.collect_list(F.when(F.col("accepted"), F.struct("label", "first", "last", "share", "runs"))).over(around)
+    better = F.exists(
+        "rivals",
+        lambda r: (r["label"] != F.col("label"))
+        & (r["first"] < F.col("last") + gram)
+        & (F.col("first") < r["last"] + gram)
+        & ((r["share"] > F.col("share")) | ((r["share"] == F.col("share")) & (r["runs"] > F.col("runs")))),
+    )
+    judged = merged.withColumn("accepted", accepted).withColumn("rivals", rivals)
     span = F.struct(
         "label",
         (F.col("first") - 1).cast("long").alias("start"),
@@ -100,8 +130,8 @@ def scan_licenses(
         "exact",
     )
     return (
-        merged.groupBy(*key, "copies")
-        .agg(F.sort_array(F.collect_list(F.when(accepted, span))).alias("spans"))
+        judged.groupBy(*key, "copies")
+        .agg(F.sort_array(F.collect_list(F.when(F.col("accepted") & (F.col("exact") | ~better), span))).alias("spans"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
         .select("doc_id", F.col("n_words").cast("long").alias("n_words"), "spans")
     )

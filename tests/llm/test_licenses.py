@@ -1,6 +1,6 @@
 import re
 
-from starboard.llm.licenses import PHRASES, scan_licenses
+from starboard.llm.licenses import NOTICES, PHRASES, scan_licenses
 from tests.llm.conftest import prose
 
 
@@ -26,6 +26,22 @@ def test_phrases_and_notices(spark):
     assert not any(s["exact"] for s in out[5]["spans"])
 
 
+def test_notices_with_one_word_changed_added_or_lost(spark):
+    """Any word but those that tell the licenses apart."""
+    telling, rows = {"mit", "apache", "general", "mozilla", "nc", "sa", "nd"}, []
+    for label, notice in NOTICES:
+        words = notice.split()
+        for k, word in enumerate(words):
+            rows.append((label, " ".join([*words[:k], "other", *words[k:]])))
+            if word not in telling:
+                rows += [(label, " ".join([*words[:k], *new, *words[k + 1 :]])) for new in (["other"], [])]
+    others = ["subject to the terms of the eclipse public license v 2 0", "licensed under the eclipse license version 2 0"]
+    rows += [("", text) for text in others] + [("apache", "subject to the terms of the apache license v 2 0")]
+    docs = spark.createDataFrame([(i, f"here it is {text} and more") for i, (_, text) in enumerate(rows)], "doc_id int, text string")
+    found = {r["doc_id"]: ",".join(sorted({s["label"] for s in r["spans"]})) for r in scan_licenses(docs).collect()}
+    assert [(text, found[i]) for i, (label, text) in enumerate(rows) if found[i] != label] == []
+
+
 def test_odd_rows(odd_documents):
     assert scan_licenses(odd_documents).count() == odd_documents.count()
     assert scan_licenses(odd_documents.limit(0)).count() == 0

@@ -1,4 +1,4 @@
-"""The corpus operators over the tables ``documents``, ``labels``, ``pages`` and ``embeddings``.
+"""The corpus operators over the tables ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark``.
 
 Each query takes (spark, tables_dir), reads whole tables and returns one row
 per document, page, piece or match.
@@ -9,11 +9,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starboard.llm.language_id import identify_languages, train_languages
+from starboard.llm.lexical_search import rank_documents
 from starboard.llm.licenses import scan_licenses
 from starboard.llm.mixing import mix_sources
 from starboard.llm.ngram_join import ngram_components
 from starboard.llm.packing import pack_documents
 from starboard.llm.personal_data import KINDS, find_personal_data, train_spans
+from starboard.llm.phrases import find_phrases
 from starboard.llm.quality_model import score_quality, train_quality
 from starboard.llm.repetition import repetition_rules
 from starboard.llm.suffix_tree import score_texts
@@ -150,3 +153,22 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by weighted terms."""
+    return rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, learned from four fifths of the corpus."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = train_languages(docs.filter(_turn(5) != 0))
+    return identify_languages(docs, model).select(
+        "doc_id", F.coalesce(_turn(5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return find_phrases(table(spark, tables_dir, "documents"))

@@ -121,14 +121,17 @@ def span_hashes(block: TextBlock, spans: list[tuple[np.ndarray, np.ndarray]], lo
     return [mix((total[e] - total[s]) * down[s]) for s, e in spans]
 
 
-def scan_words(block: TextBlock, lower: bool = False, cuts: np.ndarray | None = None) -> Words:
+def scan_words(
+    block: TextBlock, lower: bool = False, cuts: np.ndarray | None = None, space: np.ndarray = SPACE
+) -> Words:
     """All words of a block in order; ``lower`` hashes A-Z as a-z.
 
-    ``cuts`` are byte places at which a word ends and another begins.
+    ``cuts`` are byte places at which a word ends and another begins.  ``space``
+    says of each byte value whether it lies between words.
     """
     n = len(block.data)
     inside = np.zeros(n + 2, bool)
-    inside[1 : n + 1] = ~SPACE[block.data]
+    inside[1 : n + 1] = ~space[block.data]
     cut = np.zeros(n + 1, bool)
     cut[block.offsets] = True
     if cuts is not None:

@@ -2,6 +2,8 @@ import random
 
 import pytest
 
+from tests.conftest import data_dir
+
 WORDS = "sun moon Tree river stone cloud bird leaf rain snow wind fire été straße".split()
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, n bigint, row string, spans int"
 
@@ -44,3 +46,14 @@ def odd_documents(documents):
     """The same with a repeated row and null ids."""
     again = documents.filter("doc_id in (5, 12)")
     return documents.union(again).union(again.selectExpr("cast(null as bigint)", *documents.columns[1:]))
+
+
+@pytest.fixture(scope="session")
+def smallest():
+    """The folder of the smallest tables."""
+    return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small():
+    return data_dir("sf0.01")

@@ -42,8 +42,10 @@ def blocked_running_sum(
     offsets = totals.select(
         *group_cols, blk, F.coalesce(F.sum("__total").over(before), F.lit(0)).alias("__offset")
     )
+    # Every block has an offset; an outer join adds no condition to one side
+    # alone, so both can share one read of the input.
     return (
-        local.join(offsets, on=[*group_cols, blk], how="inner")
+        local.join(offsets, on=[*group_cols, blk], how="left")
         .withColumn(out_col, (F.col("__local") + F.col("__offset")).cast("bigint"))
         .drop(blk, "__local", "__offset")
     )

@@ -19,6 +19,8 @@ PAYLOADS = [
     ('[{"body":"a"}]],[[2]', []),
     ('[{"body":"a"}],"b":[1]', []),
     ("[{'body':'a'}]", []),
+    ('["{\\"body\\":\\"no object\\"}",{"body":"a"}]', [(None, None), ("a", None)]),
+    ('[{"body":"a"}] , 0', []),
 ]
 
 
@@ -36,7 +38,7 @@ def test_elements_survive_their_neighbours_and_broken_payloads_give_none(spark):
 def test_landed_events_are_numbered_once_each(spark, scratch):
     received = posts(spark).selectExpr("*", "timestamp_millis(post_id) AS received_ts")
     landed = spark.read.parquet(land_events(received, scratch + "/events"))
-    assert landed.select("event_seq").distinct().count() == landed.count() == posted_events(received).count() == 8
+    assert landed.select("event_seq").distinct().count() == landed.count() == posted_events(received).count() == 10
     assert landed.filter("body IS NULL").count() == 0
 
 

@@ -1,10 +1,13 @@
 """Start, drain and read back streaming queries."""
 
 import posixpath
+import threading
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from starboard import fs
 
@@ -27,6 +30,55 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return q
 
 
+class _AfterBatch(StreamingQueryListener):
+    """Passes on each progress report of the query called ``name``."""
+
+    def __init__(self, name: str, on_batch: Callable):
+        self.name, self.on_batch = name, on_batch
+        self.run = self.error = None
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self.run = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.name == self.name and self.error is None:
+            try:
+                self.on_batch(event.progress)
+            except Exception as error:
+                self.error = error
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run:
+            self.ended.set()
+
+
+def start_reported(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, on_batch: Callable,
+                   trigger: str | None = None) -> StreamingQuery:
+    """Start a query and call ``on_batch`` with Spark's progress report (batch
+    id, observed metrics) once each batch is done and its state committed.
+
+    Without ``trigger`` this returns when all batches are done and reported,
+    and raises what the query or ``on_batch`` raised.
+    """
+    listener = _AfterBatch(f"reported-{uuid.uuid4().hex[:12]}", on_batch)
+    spark.streams.addListener(listener)
+    query = start(writer.queryName(listener.name), checkpoint, trigger)
+    if trigger is None:
+        try:
+            query.awaitTermination()
+            listener.ended.wait()
+        finally:
+            spark.streams.removeListener(listener)
+        if listener.error is not None:
+            raise listener.error
+    return query
+
+
 def batch_path(root: str, batch_id: int) -> str:
     return posixpath.join(root, f"batch_id={batch_id}")
 

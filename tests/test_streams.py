@@ -121,15 +121,27 @@ def test_snapshots_and_leaderboards_per_batch(spark, scratch):
     folder = posixpath.join(scratch, "in")
     write_files(spark, rows, folder, 3)
     printed = []
-    jobs.star_count_snapshots(spark, folder, posixpath.join(scratch, "run"), out=printed.append)
-    snaps = jobs.snapshot_table(spark, posixpath.join(scratch, "run"))
-    last = snaps.filter(F.col("batch_id") == 2).drop("batch_id")
-    assert sorted(tuple(r) for r in last.collect()) == batch_totals(spark, rows)
-    tops = jobs.leaderboard_table(spark, posixpath.join(scratch, "run"), RATING_COLUMNS)
-    assert sorted({r["batch_id"] for r in tops.collect()}) == [0, 1, 2]
+    jobs.five_star_leaderboards(spark, folder, posixpath.join(scratch, "run"), out=printed.append)
+    snaps = jobs.snapshot_table(spark, posixpath.join(scratch, "run")).collect()
+    tops = jobs.leaderboard_table(spark, posixpath.join(scratch, "run"), RATING_COLUMNS).collect()
+    size = -(-len(rows) // 3)
+    for batch_id in range(3):
+        want = batch_totals(spark, rows[: size * (batch_id + 1)])
+        assert sorted(tuple(r)[1:] for r in snaps if r["batch_id"] == batch_id) == want
+        best = sorted(want, key=lambda r: (-r[-1], r))[:3]
+        assert sorted(tuple(r)[1:] for r in tops if r["batch_id"] == batch_id) == [(i, *r) for i, r in enumerate(best, 1)]
     assert printed.count("top businesses by 5 star count in one hour block") == 3
 
 
+def test_lines_are_counted_as_they_pass(spark, scratch):
+    rows = made_up_events(seed=7)
+    write_files(spark, rows, posixpath.join(scratch, "in"), 3)
+    counts = jobs.count_batches(spark, posixpath.join(scratch, "in"), posixpath.join(scratch, "run")).collect()
+    size = -(-len(rows) // 3)
+    assert [(r.batch_id, r.total_reviews) for r in counts] == [(0, size), (1, size), (2, len(rows) - 2 * size)]
+    assert counts[0].received_ms <= counts[2].received_ms
+
+
 def test_live_flow_counts_every_fed_review(spark):
     tables = data_dir("sf0.001")
     ratings = live_end_to_end_job(spark, tables, ticks=50, seed=2, start_ms=1_770_000_000_000)

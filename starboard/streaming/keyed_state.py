@@ -15,6 +15,7 @@ import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,36 +36,57 @@ LATENESS_MS = 24 * 60 * 60 * 1000
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
+# Entries that a task holds before it joins them.
+HELD_ENTRIES = 500_000
 ENTRY = ["timestamp_hour", "first_clock", "last_clock", *STAR_COUNT_COLUMNS]
 ENTRY_TYPES = ", ".join(f"{c} bigint" for c in ENTRY)
 
 
-def join_stretches(entries: pd.DataFrame, keys: list[str], ttl_ms: int) -> pd.DataFrame:
-    """Add up entries of a key that are at most ``ttl_ms`` apart."""
-    entries = entries.sort_values([*keys, "first_clock"], kind="stable")
-    reach = entries.groupby(keys, sort=False)["last_clock"].cummax()
-    same = entries[keys].eq(entries[keys].shift()).all(axis=1)
-    run = (~same | (entries["first_clock"] - reach.shift() > ttl_ms)).cumsum()
-    sums = {**{k: (k, "first") for k in keys}, "first_clock": ("first_clock", "min"), "last_clock": ("last_clock", "max")}
-    return entries.groupby(run, sort=False).agg(**sums, **{c: (c, "sum") for c in STAR_COUNT_COLUMNS})
+def join_stretches(entries: np.ndarray, ttl_ms: int) -> np.ndarray:
+    """Add up entries of a key that are at most ``ttl_ms`` apart.
+
+    Each row is a key's number, then the columns of ``ENTRY`` after the hour.
+    The result is in order of keys and clocks.
+    """
+    if not len(entries):
+        return entries
+    entries = entries[np.lexsort([entries[:, 1], entries[:, 0]])]
+    key, first, last = entries[:, 0], entries[:, 1], entries[:, 2]
+    # Clocks of later keys are moved up, so one running maximum serves all keys.
+    span = int(last.max() - first.min()) + 1
+    lift = np.cumsum(np.concatenate([[0], key[1:] != key[:-1]])) * span
+    reach = np.maximum.accumulate(last + lift)
+    fresh = np.concatenate([[True], (key[1:] != key[:-1]) | ((first + lift)[1:] - reach[:-1] > ttl_ms)])
+    begin = np.flatnonzero(fresh)
+    return np.column_stack([
+        key[begin], first[begin], np.maximum.reduceat(last, begin), np.add.reduceat(entries[:, 3:], begin, axis=0),
+    ])
 
 
 def review_stretches(reviews: DataFrame, ttl_ms: int) -> DataFrame:
     """Reviews (with ``clock``) as one entry for each stretch of a key within a task."""
 
+    def joined(tables: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(tables, ignore_index=True)
+        key = rows.groupby(["business", "timestamp_hour"], sort=False).ngroup()
+        names = rows[["business", "timestamp_hour"]].drop_duplicates(ignore_index=True)
+        runs = join_stretches(np.column_stack([key, rows[ENTRY[1:]].to_numpy()]), ttl_ms)
+        return names.take(runs[:, 0]).reset_index(drop=True).join(pd.DataFrame(runs[:, 1:], columns=ENTRY[1:]))
+
     def reduce(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = []
+        held: list[pd.DataFrame] = []
         for rows in frames:
             counts = {c: (rows["stars"] == star_text(n)).astype("int64") for n, c in enumerate(STAR_COUNT_COLUMNS, 1)}
-            entries = rows[["business", "timestamp_hour"]].assign(first_clock=rows["clock"], last_clock=rows["clock"], **counts)
-            held.append(join_stretches(entries, ["business", "timestamp_hour"], ttl_ms))
-            if sum(map(len, held)) > 500_000:
-                held = [join_stretches(pd.concat(held), ["business", "timestamp_hour"], ttl_ms)]
-                if len(held[0]) > 250_000:
-                    yield held.pop().assign(at=lambda d: pd.to_datetime(d["last_clock"], unit="ms", utc=True))
+            held.append(rows[["business", "timestamp_hour"]].assign(first_clock=rows["clock"], last_clock=rows["clock"], **counts))
+            if sum(map(len, held)) > HELD_ENTRIES:
+                held = [joined(held)]
+                if len(held[0]) > HELD_ENTRIES // 2:
+                    yield timed(held.pop())
         if held:
-            entries = join_stretches(pd.concat(held), ["business", "timestamp_hour"], ttl_ms)
-            yield entries.assign(at=pd.to_datetime(entries["last_clock"], unit="ms", utc=True))
+            yield timed(joined(held))
+
+    def timed(entries: pd.DataFrame) -> pd.DataFrame:
+        return entries.assign(at=pd.to_datetime(entries["last_clock"], unit="ms", utc=True))
 
     rows = reviews.select("business", "timestamp_hour", "stars", "clock")
     return rows.mapInPandas(reduce, f"business string, {ENTRY_TYPES}, at timestamp")
@@ -80,28 +102,34 @@ class RatingRuns(StatefulProcessor):
         self.handle = handle
         self.hours = handle.getValueState(STATE, ", ".join(f"{c} array<bigint>" for c in ENTRY))
 
-    def _held(self) -> pd.DataFrame:
-        found = self.hours.get() if self.hours.exists() else [[] for _ in ENTRY]
-        return pd.DataFrame(dict(zip(ENTRY, map(list, found))), dtype="int64")
+    def _held(self) -> np.ndarray:
+        found = self.hours.get() if self.hours.exists() else [[]] * len(ENTRY)
+        return np.array(list(map(list, found)), np.int64).T
+
+    def _keep(self, runs: np.ndarray) -> None:
+        self.hours.update(tuple(runs.T.tolist()))
+
+    def _wake(self, runs: np.ndarray) -> None:
+        self.handle.registerTimer(int(runs[:, 2].min()) + self.ttl_ms + 1)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         held = self._held()
-        fresh = held.empty
-        runs = join_stretches(pd.concat([held, *(r[ENTRY] for r in rows)]), ["timestamp_hour"], self.ttl_ms)
-        runs = runs.drop_duplicates("timestamp_hour", keep="last")
-        self.hours.update(tuple(runs[c].tolist() for c in ENTRY))
-        if fresh:
-            self.handle.registerTimer(int(runs["last_clock"].min()) + self.ttl_ms + 1)
+        runs = join_stretches(np.concatenate([held, *(r[ENTRY].to_numpy(np.int64) for r in rows)]), self.ttl_ms)
+        # Of each hour only the latest run counts.
+        runs = runs[np.append(runs[1:, 0] != runs[:-1, 0], True)]
+        self._keep(runs)
+        if not len(held):
+            self._wake(runs)
         yield pd.DataFrame({"business": [key[0]], "hours": [len(runs)]})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         held = self._held()
-        live = held[held["last_clock"] + self.ttl_ms >= timerValues.getCurrentWatermarkInMs()]
-        if live.empty:
-            self.hours.clear()
+        live = held[held[:, 2] + self.ttl_ms >= timerValues.getCurrentWatermarkInMs()]
+        if len(live):
+            self._keep(live)
+            self._wake(live)
         else:
-            self.hours.update(tuple(live[c].tolist() for c in ENTRY))
-            self.handle.registerTimer(int(live["last_clock"].min()) + self.ttl_ms + 1)
+            self.hours.clear()
         yield pd.DataFrame({"business": [key[0]], "hours": [len(live)]})
 
     def close(self) -> None:

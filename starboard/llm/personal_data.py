@@ -5,6 +5,7 @@ further spans, and boosted trees decide on them by format and context.
 """
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import reduce
 
@@ -81,6 +82,30 @@ def strict_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+class Cover:
+    """The parts of a text that spans cover, in order and apart from each other."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end, _ in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def leaves_free(self, span: Span) -> bool:
+        before = bisect_left(self.starts, span[1])
+        return before == 0 or self.ends[before - 1] <= span[0]
+
+    def add(self, span: Span) -> None:
+        """Cover a span that was free."""
+        at = bisect_left(self.starts, span[0])
+        self.starts.insert(at, span[0])
+        self.ends.insert(at, span[1])
+
+
 def proposals(text: str) -> list[Span]:
     """Spans that could be personal data; they may overlap."""
     spans = []
@@ -157,8 +182,9 @@ def examples(text: str) -> list[tuple[list[int], int]]:
         at = min(start, CONTEXT_CHARS)
         out += [(describe(text, (start, end, kind)), 1), (describe(changed, (at, at + len(other), kind)), 1)]
         out += [(describe(text, (start, end, k)), 0) for k in KINDS if k != kind and k != "email"]
+    covered = Cover(strict)
     for span in proposals(text):
-        if not may_be_personal(text, span) and all(span[1] <= s or span[0] >= e for s, e, _ in strict):
+        if not may_be_personal(text, span) and covered.leaves_free(span):
             out.append((describe(text, span), 0))
     return out
 
@@ -177,16 +203,13 @@ class SpanModel:
     def judge(self, texts: list[str]) -> list[list[Span]]:
         """All spans of each text: the strict ones, and proposals over their kind's threshold."""
         strict = [strict_spans(t) for t in texts]
-        asked = [
-            (i, span)
-            for i, text in enumerate(texts)
-            for span in proposals(text)
-            if all(span[1] <= s or span[0] >= e for s, e, _ in strict[i])
-        ]
+        covered = [Cover(s) for s in strict]
+        asked = [(i, span) for i, text in enumerate(texts) for span in proposals(text) if covered[i].leaves_free(span)]
         if asked:
             found = self.trees.probability(np.array([describe(texts[i], span) for i, span in asked]))
             for p, (i, span) in sorted(zip(found.tolist(), asked), key=lambda x: -x[0]):
-                if p >= self.thresholds[span[2]] and all(span[1] <= s or span[0] >= e for s, e, _ in strict[i]):
+                if p >= self.thresholds[span[2]] and covered[i].leaves_free(span):
+                    covered[i].add(span)
                     strict[i].append(span)
         return [sorted(s, key=lambda s: (s[0], KINDS.index(s[2]))) for s in strict]
 
@@ -243,7 +266,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, column: str = "spans")
     """All rows of ``docs`` with an array of (kind, start, end, strict) in code points.
 
     Spans are ordered by start, then kind.  ``strict`` marks those in a strict
-    format.  Null and empty texts have none.  Only ``text`` is read; a column
+    format.  Null and empty texts have none, repeated rows have the same, and the
+    time for a text grows with its length.  Only ``text`` is read; a column
     already called ``spans`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -1,6 +1,6 @@
 """Allow and block rules on hosts and path prefixes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Hex digits of a digest that the join compares first.
@@ -34,7 +34,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     Each different host and path is expanded once into its host suffixes and
     path prefixes.  They meet the rules on the first digits of a digest, and
     the whole digest must agree.  A null URL has an empty host and path and fits
-    no rule.  Columns of these four names are replaced; repeated rows stay.
+    no rule.  The time for a URL grows with its length.  Columns of these four names are replaced; repeated rows stay.
     """
     host, path = url_parts(F.col(url))
     parts = pages.withColumns({"host": host, "path": path}).drop("rule", "verdict")
@@ -43,18 +43,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         "action", F.lower("host").alias("rule_host"), F.col("path").alias("rule_path")
     ).filter("rule_host != '' and rule_path is not null").withColumn("rule", F.concat("rule_host", "rule_path"))
     keyed = keyed.withColumn("digest", F.sha2("rule", 256)).withColumn("short", F.substring("digest", 1, SHORT_DIGEST))
-    # Path prefixes are only cut at lengths that some rule has.
-    lengths = [r[0] for r in keyed.select(F.length("rule_path")).distinct().collect()]
+    # Hosts and paths are only cut at lengths that some rule has.
+    sizes = keyed.agg(
+        F.collect_set(F.size(F.split("rule_host", r"\."))).alias("labels"), F.collect_set(F.length("rule_path")).alias("paths")
+    ).first()
+
+    def lengths(found: list[int], most) -> Column:
+        return F.filter(F.array(*[F.lit(n) for n in sorted(found)]).cast("array<int>"), lambda n: n <= most)
 
     labels = F.split("host", r"\.")
-    suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
-        lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."),
-    )
-    cuts = F.filter(F.array(*[F.lit(n) for n in sorted(lengths)]).cast("array<int>"), lambda n: n <= F.length("path"))
+    suffixes = F.transform(lengths(sizes["labels"], F.size(labels)), lambda n: F.array_join(F.slice(labels, -n, n), "."))
+    cuts = lengths(sizes["paths"], F.length("path"))
     expressions = (
         parts.select("host", "path").distinct()
-        .withColumn("suffix", F.explode(F.array_distinct(suffixes)))
+        .withColumn("suffix", F.explode(suffixes))
         .withColumn("cut", F.explode(cuts))
         .select("host", "path", F.sha2(F.concat("suffix", F.col("path").substr(F.lit(1), F.col("cut"))), 256).alias("found"))
         .withColumn("short", F.substring("found", 1, SHORT_DIGEST))

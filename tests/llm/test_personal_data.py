@@ -1,10 +1,12 @@
 import random
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starboard.llm.personal_data import find_personal_data, redact_personal_data, strict_spans, train_spans
+from starboard.llm.boosted_trees import BoostedTrees
+from starboard.llm.personal_data import KINDS, SpanModel, find_personal_data, redact_personal_data, strict_spans, train_spans
 
 # All persons, numbers and addresses here are made up for the tests.
 TEXTS = [
@@ -72,3 +74,13 @@ def test_odd_rows(odd_documents):
     assert redact_personal_data(odd_documents, model).columns == odd_documents.columns
     empty = odd_documents.limit(0)
     assert find_personal_data(empty, train_spans(empty)).count() == 0
+
+
+def test_a_long_text_takes_time_by_its_length():
+    # Made-up addresses, and numbers that may be personal data between them.
+    text = " ".join(f"10.0.{i % 256}.{i // 256 % 256} (030) 555-{i % 10_000:04}" for i in range(100_000))
+    model = SpanModel(BoostedTrees(0), dict.fromkeys(KINDS, 0.0))
+    started = time.process_time()
+    (found,) = model.judge([text])
+    assert sum(kind == "ip" for _, _, kind in found) >= 100_000
+    assert time.process_time() - started < 60

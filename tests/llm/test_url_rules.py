@@ -7,6 +7,8 @@ URLS = [
     None, "", "no scheme.org/", "http://example.org/es/1", "https://a.Example.ORG/es/x?y=/de/", "http://example.org/es", "http://example.org",
     "http://example.org?x=1", "http://x.example.org/en/12#top", "http://example.org/en/2", "http://badexample.org/en/1", "ftp://shop.com/de/", "http://a.com/fr/x",
     "http://com/fr/", "http://a.com/de", "http://a.net/de/", "http://a..org/", "http://example.org:80/es/", "http://a.org/x://b.com/de/", "http:///es/", "http://a.org/é/\nb",
+    # Made-up URLs of 200 KB, one with as many host labels as fit.
+    "http://" + "a." * 100_000 + "example.org/es/", "http://a.org/" + "es/" * 70_000,
 ]
 
 

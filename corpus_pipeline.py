@@ -23,9 +23,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of near copies (five-word shingles, similarity 0.8 or more), keep the smallest id."""
-    copies = ngram_components(docs).filter("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Of near copies (five-word shingles, similarity 0.8 or more), keep the first row.
+
+    Rows are compared, not ids: rows that share an id, or have none, stay unless
+    their texts are copies.  ``docs`` must be stored or kept, so that every read
+    numbers its rows alike.
+    """
+    rows = docs.withColumn("__row", F.monotonically_increasing_id())
+    groups = ngram_components(rows.select(F.col("__row").alias("doc_id"), "text"))
+    copies = groups.filter("component_id != doc_id").select(F.col("doc_id").alias("__row"))
+    return rows.join(copies, "__row", "left_anti").select(*docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import posixpath
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +37,13 @@ def sink_archive_rolled_job(
     """Archive in files of about ``roll_bytes``, one folder per chunk; lines
     and bytes per chunk, counted from the rows that were written."""
     out = out or new_work_dir(spark, "archive-rolled")
-    chunks = archive_rolled_chunks(load_events(spark, tables_dir), roll_bytes)
+    # Kept on the executors' disks, the chunks are worked out once for both uses.
+    chunks = archive_rolled_chunks(load_events(spark, tables_dir), roll_bytes).persist(StorageLevel.DISK_ONLY)
     write_chunk_folders(chunks, out)
-    return partition_sizes(chunks, keys=("dt", "hhmm", "chunk"))
+    sizes = posixpath.join(new_work_dir(spark, "archive-sizes"), "table")
+    partition_sizes(chunks, keys=("dt", "hhmm", "chunk")).write.parquet(sizes)
+    chunks.unpersist()
+    return spark.read.parquet(sizes)
 
 
 def archive_backfill_ratings_job(

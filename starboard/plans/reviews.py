@@ -213,9 +213,9 @@ def _utc_date(ts_col: str) -> Column:
 def write_batch_sketches(spark: SparkSession, tables_dir: str, out: str) -> str:
     """Store one reviewer sketch per (UTC arrival date, business)."""
     reviews = load_reviews(spark, tables_dir, keep=("arrival_ts",)).withColumn("batch_date", _utc_date("arrival_ts"))
-    reviewer_sketch(reviews, keys=("batch_date", "business")).write.mode("overwrite").partitionBy(
-        "batch_date"
-    ).parquet(out)
+    sketches = reviewer_sketch(reviews, keys=("batch_date", "business"))
+    # Dealt by date, a task writes files for few dates; large dates are split.
+    sketches.hint("rebalance", "batch_date").write.mode("overwrite").partitionBy("batch_date").parquet(out)
     return out
 
 
@@ -239,10 +239,14 @@ def _event_day(timestamp_hour: str) -> Column:
     return F.expr(f"{timestamp_hour} div 86400000 - if({timestamp_hour} % 86400000 < 0, 1, 0)").cast("bigint")
 
 
+# Days since 1970 of 0001-01-01 and 9999-12-31.
+FIRST_DAY, LAST_DAY = -719_162, 2_932_896
+
+
 def _event_date(event_day: str) -> Column:
     """The day as a date, or NULL beyond the years that a date can hold."""
     days = F.col(event_day)
-    return F.when(F.abs(days) < F.lit(2_000_000), F.date_from_unix_date(days.cast("int")))
+    return F.when(days.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(days.cast("int")))
 
 
 def write_daily_sketches(spark: SparkSession, tables_dir: str, out: str) -> str:

@@ -25,7 +25,8 @@ def serving_view_job(spark: SparkSession, tables_dir: str, cut_ms: int | None =
     Events before the cut are recounted in a batch, redelivered ones once;
     later ones are counted by a stream as they come.  Every event falls on one
     side.  The sum is published as the global view ``view``; a run with a later
-    cut replaces it.
+    cut replaces it.  Each cut has its own live counts and checkpoint under
+    ``out``, so that no count from an earlier cut stays.
     """
     out = out or new_work_dir(spark, "serving")
     events = load_events(spark, tables_dir)
@@ -38,7 +39,7 @@ def serving_view_job(spark: SparkSession, tables_dir: str, cut_ms: int | None =
     closed = events.filter(arrival < cut).dropDuplicates(["event_seq"])
     rating_histogram(parse_events(closed, keep=())).write.mode("overwrite").parquet(posixpath.join(out, "batch"))
     live = stream_rating_totals(spark, read_event_stream(spark, events_path(tables_dir)).filter(arrival >= cut),
-                                posixpath.join(out, "live"), posixpath.join(out, "checkpoint"))
+                                posixpath.join(out, f"live-{cut_ms}"), posixpath.join(out, f"checkpoint-{cut_ms}"))
 
     both = spark.read.parquet(posixpath.join(out, "batch")).select(*RATING_COLUMNS).unionByName(live)
     served = both.groupBy(*RATING_KEY).agg(*[F.sum(c).alias(c) for c in STAR_COUNT_COLUMNS])

@@ -14,6 +14,7 @@ from starboard.operators import idle
 from starboard.operators.parse import parse_events, parse_reviews
 from starboard.operators.ratings import rating_histogram
 from starboard.plans.ingest import review_feeder_job
+from starboard.plans.serving import serving_view_job
 from starboard.plans.streams import live_end_to_end_job
 from starboard.schemas import EVENT_SCHEMA, RATING_COLUMNS
 from starboard.streaming import aggregates, jobs
@@ -186,3 +187,12 @@ def test_unreadable_checkpoint_fails_the_restart(spark, scratch):
                 f.write("not an offset log\n")  # deliberately corrupted for the test
     with pytest.raises(Exception):
         aggregates.run_changelog(aggregates.rating_totals(read_event_stream(spark, folder, 1)), out, cp)
+
+
+def test_a_later_cut_counts_no_event_twice(spark, scratch):
+    tables = data_dir("sf0.001")
+    first = serving_view_job(spark, tables, cut_ms=1_770_500_000_000, out=scratch).agg(F.sum("five_star_count")).first()[0]
+    later = serving_view_job(spark, tables, cut_ms=1_771_500_000_000, out=scratch)
+    fresh = serving_view_job(spark, tables, cut_ms=1_771_500_000_000)
+    assert sorted(map(tuple, later.collect())) == sorted(map(tuple, fresh.collect()))
+    assert first >= later.agg(F.sum("five_star_count")).first()[0]

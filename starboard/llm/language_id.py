@@ -165,18 +165,20 @@ def fit_languages(rows: list[tuple[str, np.ndarray, np.ndarray]]) -> LanguageMod
     )
 
 
-def train_languages(docs: DataFrame, per_language: int = 600) -> LanguageModel:
+def train_languages(docs: DataFrame, per_language: int = 600, max_languages: int = 500) -> LanguageModel:
     """Learn languages from rows with ``doc_id``, ``text`` and ``lang``.
 
     About ``per_language`` texts of each language are used, chosen by a hash of
     their ids and read whole; one task fits the machines.  Rows with a null id or
     language and texts without a letter are left out.  Repeated rows are chosen
-    together.  Without any row the model knows no language.
+    together.  The ``max_languages`` with the most rows are learned.  Without any row
+    the model knows no language.
     """
     usable = docs.select("doc_id", "text", "lang").filter(
         F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    shares = usable.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(max_languages)
+    shares = F.broadcast(sizes.select("lang", (F.lit(float(per_language)) / F.col("n")).alias("share")))
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
     chosen = usable.join(shares, "lang").filter(turn < F.col("share")).select("doc_id", "lang", "text")
 

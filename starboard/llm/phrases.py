@@ -28,7 +28,8 @@ LOWER[65:91] += 32
 # Marks of frequent sequences take 2^26 bits, however many there are.
 MARK_BITS = 26
 # Paths are passed on once a task holds this many.
-HELD_PATHS = 1_500_000
+HELD_PATHS = 800_000
+BLOCK_BYTES = 1 << 20
 
 
 @dataclass
@@ -87,7 +88,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lang = batch.column(0)
-            for langs, texts in text_blocks(lang, batch.column(1)):
+            for langs, texts in text_blocks(lang, batch.column(1), max_bytes=BLOCK_BYTES):
                 words, keys, _ = _words(texts, langs)
                 keys, first, n = np.unique(keys, return_index=True, return_counts=True)
                 if not len(keys):
@@ -124,7 +125,7 @@ def count_sequences(docs: DataFrame, size: int, marks: np.ndarray) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[CountTransducer] = []
         for batch in batches:
-            for langs, texts in text_blocks(batch.column(0), batch.column(1)):
+            for langs, texts in text_blocks(batch.column(0), batch.column(1), max_bytes=BLOCK_BYTES):
                 _, keys, piece = _words(texts, langs)
                 n = max(len(keys) - size + 1, 0)
                 parts = len(keys) - size + 2

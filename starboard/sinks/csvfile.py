@@ -11,6 +11,7 @@ def write_review_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("error")
         .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"})
+        .option("header", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starboard.llm.tables import stored
@@ -85,26 +85,6 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.nda
     return np.where(keys[at] == wanted, values[at], 0)
 
 
-def grow_tree(follows: list[tuple[np.ndarray, np.ndarray]], prior: float, min_gain: float) -> SuffixTree:
-    """Keep the contexts whose next symbols diverge from their longest suffix state's.
-
-    ``follows`` holds sorted (context, next) grams and counts for each depth.  A
-    context stays if coding its next symbols with its own distribution saves
-    ``min_gain`` bits or more.
-    """
-    tree = SuffixTree([], [], prior)
-    for depth, (gram, count) in enumerate(follows):
-        context = gram >> np.uint64(8)
-        known, group = np.unique(context, return_inverse=True)
-        total = np.bincount(group, count, minlength=len(known))
-        own = count / total[group]
-        gain = np.bincount(group, count * np.log2(own / tree.probability(gram)), minlength=len(known))
-        keep = gain >= min_gain if depth else np.ones(len(known), bool)
-        tree.states.append((known[keep], total[keep]))
-        tree.follows.append((gram[keep[group]], count[keep[group]]))
-    return tree
-
-
 def count_corpus(docs: DataFrame, depth: int) -> DataFrame:
     """(kind, key, n): how often each token and each run of symbols occurs in all texts."""
 
@@ -144,37 +124,50 @@ def count_corpus(docs: DataFrame, depth: int) -> DataFrame:
     return docs.select("text").mapInArrow(count, "kind int, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def learn_tree(counts: DataFrame, depth: int, min_share: float, prior: float, min_gain: float) -> SuffixTree:
+def learn_tree(counts: DataFrame, depth: int, prior: float, min_gain: float) -> SuffixTree:
     """Build the tree from the symbol runs of ``count_corpus``.
 
-    Only contexts that make up ``min_share`` of all places can become states,
-    so each depth has 1 / ``min_share`` of them at most, however large the
-    corpus is.
+    A context stays if coding its next symbols with its own distribution, and
+    not with that of its longest suffix in the tree, saves ``min_gain`` bits or
+    more.  All contexts of one depth are tested at once as a table, from short
+    to long; only those that stay are gathered, and their number grows with the
+    corpus.
     """
     runs = counts.filter(F.col("kind") == CONTEXTS)
-    places = runs.agg(F.sum("n")).first()[0] or 0
     levels = F.explode(F.array(*[
         F.struct(F.lit(k).alias("depth"), F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("gram"))
         for k in range(depth + 1)
     ]))
-    follows = runs.select(levels.alias("at"), "n").groupBy("at.depth", "at.gram").agg(F.sum("n").alias("n"))
-    follows = stored(follows.withColumn("context", F.shiftright("gram", 8)), "symbol-runs")
-    frequent = follows.groupBy("depth", "context").agg(F.sum("n").alias("total")).filter(F.col("total") >= min_share * places)
-    found = follows.join(frequent, ["depth", "context"], "left_semi").select("depth", "gram", "n").toArrow()
-    at, gram, n = (found.column(c).to_numpy() for c in ("depth", "gram", "n"))
-    levels = []
+    follows = stored(runs.select(levels.alias("at"), "n").groupBy("at.depth", "at.gram").agg(F.sum("n").alias("n")), "symbol-runs")
+    tree = SuffixTree([], [], prior)
     for k in range(depth + 1):
-        own, count = gram[at == k].astype(np.uint64), n[at == k].astype(float)
-        order = np.argsort(own)
-        levels.append((own[order], count[order]))
-    return grow_tree(levels, prior, min_gain)
+        level = follows.filter(F.col("depth") == k).select("gram", "n", F.shiftright("gram", 8).alias("context"))
+        if k:
+            level = level.withColumn("suffix", F.col("gram").bitwiseAND(F.lit((1 << 8 * k) - 1))).join(shorter, "suffix")
+        else:
+            level = level.withColumn("p", F.lit(1 / 256))
+        # A context has 256 next symbols at most.
+        context = Window.partitionBy("context")
+        level = level.withColumn("total", F.sum("n").over(context))
+        level = level.withColumn("gain", F.sum(F.col("n") * F.log2(F.col("n") / F.col("total") / F.col("p"))).over(context))
+        kept = F.col("gain") >= min_gain if k else F.lit(True)
+        own = (F.col("n") + prior * F.col("p")) / (F.col("total") + prior)
+        level = stored(level.select("gram", "n", kept.alias("kept"), F.when(kept, own).otherwise(F.col("p")).alias("p")), "tree-level")
+        shorter = level.select(F.col("gram").alias("suffix"), "p")
+        found = level.filter("kept").select("gram", "n").toArrow()
+        gram, n = found.column(0).to_numpy().astype(np.uint64), found.column(1).to_numpy().astype(float)
+        order = np.argsort(gram)
+        gram, n = gram[order], n[order]
+        states, first = np.unique(gram >> np.uint64(8), return_index=True)
+        tree.states.append((states, np.add.reduceat(n, first) if len(n) else n))
+        tree.follows.append((gram, n))
+    return tree
 
 
 def score_texts(
     docs: DataFrame,
     training,
     depth: int = 5,
-    min_share: float = 1e-6,
     min_gain: float = 20.0,
     prior: float = 4.0,
     common_words: int = 1 << 19,
@@ -198,7 +191,7 @@ def score_texts(
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("trained"))
     counts = stored(count_corpus(rows.filter("trained"), depth), "corpus-counts")
-    tree = learn_tree(counts, depth, min_share, prior, min_gain)
+    tree = learn_tree(counts, depth, prior, min_gain)
 
     tokens = counts.filter(F.col("kind") == WORDS)
     classes = tokens.groupBy(F.floor(F.log2("n")).cast("int").alias("c")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()

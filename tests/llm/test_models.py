@@ -44,7 +44,7 @@ def test_base_scores_equal_plain_counts(spark, documents):
 
 
 def test_next_symbols_add_up_to_one(spark, documents):
-    tree = learn_tree(count_corpus(documents, 3), 3, 1e-5, 4.0, 5.0)
+    tree = learn_tree(count_corpus(documents, 3), 3, 4.0, 5.0)
     assert len(tree.states) == 4 and len(tree.states[2][0]) > 10
     for text in ("su", "sun1 moo", "zz", ""):
         (block,) = next(text_blocks(pa.array([text])))

@@ -1,12 +1,11 @@
 """Idle-expiry state merged micro-batch by micro-batch, versioned by batch id.
 
-Spark's own state store has no notion of "forget a key after 600 idle
-minutes of processing time" that also restarts the key from zero and can
-merge HLL sketches, so the state lives in Parquet tables under the job's
-folder: batch n reads version n-1, merges its rows (``operators.idle``),
-and overwrites version n.  A retried batch rewrites the same version, so it
-is never counted twice; the stream's own checkpoint says which batches are
-done.
+Reviewer sketches merge only inside Spark's JVM, which its Python keyed state
+can't reach, so this state lives in Parquet tables under the job's folder:
+batch n reads version n-1, merges its rows (``operators.idle``), and
+overwrites version n.  A retried batch rewrites the same version, so it is
+never counted twice; the stream's own checkpoint says which batches are done.
+Star counts live in Spark's keyed state instead (``keyed_state``).
 """
 
 import json

@@ -1,25 +1,35 @@
 """Exact nearest vectors by inner product."""
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starboard.session import new_work_dir
+
 # Scores are held in the BIGINT range; its lowest values mark what is no match.
 HIGHEST = np.iinfo(np.int64).max
 NO_MATCH = -HIGHEST
 
 
 def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Exact integer inner products, held in the BIGINT range."""
-    top = float(np.abs(queries).max(initial=0)) * float(np.abs(rows).max(initial=0)) * max(queries.shape[1], 1)
-    if top < 2**53:
-        return (queries @ rows.T).astype(np.int64)
-    exact = np.array([[int(x) for x in q] for q in queries], object) @ np.array([[int(x) for x in r] for r in rows], object).T
-    return np.clip(exact, NO_MATCH + 1, HIGHEST).astype(np.int64)
+    """Exact integer inner products, held in the BIGINT range.
+
+    Doubles are exact up to 2^53.  Pairs that may pass it are worked out again in whole numbers.
+    """
+    with np.errstate(all="ignore"):
+        scores = (queries @ rows.T).astype(np.int64)
+        top = np.abs(queries).max(axis=1, initial=0)[:, None] * np.abs(rows).max(axis=1, initial=0) * max(queries.shape[1], 1)
+    q, r = np.nonzero(~(top < 2**53))
+    whole = np.frompyfunc(int, 1, 1)
+    step = max(1, 2**18 // max(queries.shape[1], 1))
+    for lo in range(0, len(q), step):
+        i, j = q[lo : lo + step], r[lo : lo + step]
+        exact = (whole(queries[i]) * whole(rows[j])).sum(axis=1)
+        scores[i, j] = np.clip(exact, NO_MATCH + 1, HIGHEST).astype(np.int64)
+    return scores
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,8 +65,10 @@ def top_products(
     Queries are cut into blocks of about ``query_block`` vectors.  One block at
     a time is sent to all tasks, which multiply it with tiles of ``tile`` rows
     and keep the best ``k`` of each query.  The tasks' lists are merged in two
-    steps, ``merge_ways`` at first.
+    steps, ``merge_ways`` at first, and stored before the next block is sent, so
+    neither the driver nor a task ever holds more than one block.
     """
+    spark = queries.sparkSession
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & F.forall(
         "vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     )
@@ -67,9 +79,18 @@ def top_products(
     queries, rows = cleaned(queries), cleaned(rows)
     queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     blocks = max(1, -(-queries.count() // query_block))
+    folder = new_work_dir(spark, "top_products")
+    dealt = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+    dealt.repartition("block").write.partitionBy("block").parquet(f"{folder}/queries")
+    dealt = spark.read.schema(dealt.schema).parquet(f"{folder}/queries")
+
+    best_first = [F.desc("score"), F.asc("vec_id")]
+    some = Window.partitionBy("query_id", F.pmod(F.xxhash64("vec_id"), F.lit(merge_ways))).orderBy(*best_first)
+    everything = Window.partitionBy("query_id").orderBy(*best_first)
 
-    def search(block: int) -> DataFrame:
-        part = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
+    def search(block: int) -> None:
+        """Store the best rows of one block of queries."""
+        part = dealt.filter(F.col("block") == block).select("vec_id", "vector").toArrow()
         ids = part.column(0).to_numpy()
         order = np.argsort(ids)
         vectors = part.column(1).to_pylist()
@@ -78,7 +99,7 @@ def top_products(
             one = by_size.setdefault(len(vectors[i]), ([], []))
             one[0].append(ids[i])
             one[1].append(vectors[i])
-        sent = queries.sparkSession.sparkContext.broadcast(
+        sent = spark.sparkContext.broadcast(
             {n: (np.array(a, np.int64), np.array(b, float).reshape(len(a), n)) for n, (a, b) in by_size.items()}
         )
 
@@ -114,14 +135,15 @@ def top_products(
                     [pa.array(x[keep]) for x in (query, found.reshape(-1), scores.reshape(-1))], ["query_id", "vec_id", "score"]
                 )
 
-        return rows.mapInArrow(scan, "query_id bigint, vec_id bigint, score bigint")
+        lists = rows.mapInArrow(scan, "query_id bigint, vec_id bigint, score bigint")
+        (
+            lists.withColumn("rank", F.row_number().over(some)).filter(F.col("rank") <= k)
+            .withColumn("rank", F.row_number().over(everything)).filter(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score")
+            .write.parquet(f"{folder}/best/block={block}")
+        )
+        sent.destroy()
 
-    lists = reduce(DataFrame.union, [search(b) for b in range(blocks)])
-    best_first = [F.desc("score"), F.asc("vec_id")]
-    some = Window.partitionBy("query_id", F.pmod(F.xxhash64("vec_id"), F.lit(merge_ways))).orderBy(*best_first)
-    everything = Window.partitionBy("query_id").orderBy(*best_first)
-    return (
-        lists.withColumn("rank", F.row_number().over(some)).filter(F.col("rank") <= k)
-        .withColumn("rank", F.row_number().over(everything)).filter(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    for block in range(blocks):
+        search(block)
+    return spark.read.schema("query_id bigint, rank int, vec_id bigint, score bigint").parquet(f"{folder}/best").drop("block")

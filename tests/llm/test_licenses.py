@@ -42,6 +42,29 @@ def test_notices_with_one_word_changed_added_or_lost(spark):
     assert [(text, found[i]) for i, (label, text) in enumerate(rows) if found[i] != label] == []
 
 
+def test_licenses_by_name_identifier_and_wording(spark):
+    cases = {
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display": "boost",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software, to use, study, "
+        "copy, merge, embed, modify, redistribute, and sell modified and unmodified copies": "ofl",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction": "mit",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "Mozilla Public License Version 2.0": "mpl",
+        "Creative Commons Attribution 4.0": "cc-by",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International": "cc-by-nc-sa",
+        "the library is MIT licensed": "mit",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by-sa",
+        "GNU Lesser General Public License": "gpl,lgpl",
+        "a license for the open road, licensed to the public; the BSD 3 or the clause": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")
+    found = {r["doc_id"]: ",".join(sorted({s["label"] for s in r["spans"]})) for r in scan_licenses(docs).collect()}
+    assert {text: found[i] for i, text in enumerate(cases)} == cases
+
+
 def test_odd_rows(odd_documents):
     assert scan_licenses(odd_documents).count() == odd_documents.count()
     assert scan_licenses(odd_documents.limit(0)).count() == 0

@@ -21,8 +21,10 @@ from starboard.functions.text import (
 )
 from starboard.functions.wire import encode_envelope
 from starboard.operators import idle
+from starboard.operators.fairness import fair_ratings
 from starboard.operators.names import merged_spellings, ratings_by_merged_name
 from starboard.operators.parse import (
+    COUNTED_STARS,
     decoded_lines,
     filter_arity,
     parse_events,
@@ -206,13 +208,13 @@ def running_unique_reviewers_job(spark: SparkSession, tables_dir: str) -> DataFr
     return running_unique_reviewers(load_reviews(spark, tables_dir))
 
 
-def _utc_date(ts_col: str) -> Column:
+def utc_date(ts_col: str) -> Column:
     return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col(ts_col).cast("timestamp_ntz")))
 
 
 def write_batch_sketches(spark: SparkSession, tables_dir: str, out: str) -> str:
     """Store one reviewer sketch per (UTC arrival date, business)."""
-    reviews = load_reviews(spark, tables_dir, keep=("arrival_ts",)).withColumn("batch_date", _utc_date("arrival_ts"))
+    reviews = load_reviews(spark, tables_dir, keep=("arrival_ts",)).withColumn("batch_date", utc_date("arrival_ts"))
     sketches = reviewer_sketch(reviews, keys=("batch_date", "business"))
     # Dealt by date, a task writes files for few dates; large dates are split.
     sketches.hint("rebalance", "batch_date").write.mode("overwrite").partitionBy("batch_date").parquet(out)
@@ -234,7 +236,7 @@ def merge_sketches_job(spark: SparkSession, tables_dir: str, out: str | None = N
     return unique_reviewers(merge_sketches(spark.read.parquet(out)))
 
 
-def _event_day(timestamp_hour: str) -> Column:
+def event_day(timestamp_hour: str) -> Column:
     """UTC days since 1970, rounded down; any BIGINT time has one."""
     return F.expr(f"{timestamp_hour} div 86400000 - if({timestamp_hour} % 86400000 < 0, 1, 0)").cast("bigint")
 
@@ -252,7 +254,7 @@ def _event_date(event_day: str) -> Column:
 def write_daily_sketches(spark: SparkSession, tables_dir: str, out: str) -> str:
     """Store one reviewer sketch per (UTC event day, business), partitioned
     by day so a range read touches only its days."""
-    reviews = load_reviews(spark, tables_dir, keep=()).withColumn("event_day", _event_day("timestamp_hour"))
+    reviews = load_reviews(spark, tables_dir, keep=()).withColumn("event_day", event_day("timestamp_hour"))
     sketches = reviewer_sketch(reviews, keys=("event_day", "business"))
     sketches.hint("rebalance", "event_day").write.mode("overwrite").partitionBy("event_day").parquet(out)
     return out
@@ -285,7 +287,7 @@ def unique_reviewers_date_range_job(
 
 def daily_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Star counts per (business, event hour) with the hour's UTC event day."""
-    return load_ratings(spark, tables_dir).withColumn("event_day", _event_day("timestamp_hour"))
+    return load_ratings(spark, tables_dir).withColumn("event_day", event_day("timestamp_hour"))
 
 
 def daily_five_star_leaderboard_job(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
@@ -327,6 +329,14 @@ def one_vote_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fair_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean stars per business, plain and with its reviewers' habits taken out.
+    Redelivered events count once."""
+    events = load_events(spark, tables_dir).select("event_seq", "body").dropDuplicates(["event_seq"])
+    votes = parse_events(events, keep=()).filter(F.col("stars").isin(*COUNTED_STARS))
+    return fair_ratings(votes.select("business", "reviewer", F.col("stars").cast("double").alias("stars")))
+
+
 def business_name_merge_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Star counts per business over all spellings of its name that differ
     only in case, white space or Unicode form.  ``out`` keeps the table from

@@ -486,3 +486,11 @@ counted AS (
     SELECT business, timestamp_hour, stars FROM reviews, cut WHERE {_utc("arrival_ts")} >= start
 )
 SELECT business, timestamp_hour,{_STAR_COUNTS} FROM counted GROUP BY business, timestamp_hour"""
+
+REVIEW_HISTORY_SQL = f"""WITH {PARSED_REVIEWS_CTE},
+history AS (
+    SELECT DISTINCT event_seq, CAST({_utc("arrival_ts")} AS DATE) AS load_date,
+           timestamp_hour // 86400000 - CASE WHEN timestamp_hour % 86400000 < 0 THEN 1 ELSE 0 END AS event_day
+    FROM reviews
+)
+SELECT load_date, event_day, count(*) AS reviews FROM history GROUP BY load_date, event_day"""

@@ -48,21 +48,36 @@ def window_history(
 
     A count holds from its slice until the key's next slice.  Without one it
     stays live for ``ttl_ms`` and in the window for its other batches after that.
+
+    Every step reads the slices of a key in the order of their clocks, so a
+    task sorts its rows once and holds them once.
     """
     by_clock = Window.partitionBy(*RATING_KEY).orderBy("clock")
-    in_run = Window.partitionBy(*RATING_KEY, "run").orderBy("clock")
-    counts = slice_runs(rows, ttl_ms).select(
-        *RATING_KEY, "clock", *[F.sum(c).over(in_run).alias(c) for c in STAR_COUNT_COLUMNS]
-    )
+    so_far = by_clock.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     lingers = ttl_ms // slide_ms * slide_ms + (max(1, length_ms // slide_ms) - 1) * slide_ms
     until = F.least(F.lead("clock").over(by_clock) - slide_ms, F.col("clock") + lingers, F.lit(last_clock))
-    held = counts.withColumn("until", until).withColumn("counts", F.struct(*STAR_COUNT_COLUMNS))
-    follows = (F.lag("until").over(by_clock) == F.col("clock") - slide_ms) & (
-        F.lag("counts").over(by_clock) == F.col("counts")
+    totals = slice_runs(rows, ttl_ms).select(
+        *RATING_KEY, "clock", "idle", until.alias("until"), *STAR_COUNT_COLUMNS,
+        *[F.sum(c).over(so_far).alias(f"total_{c}") for c in STAR_COUNT_COLUMNS],
     )
+
+    def in_run(c: str):
+        """The total less what it was when the run began; totals never fall, so the highest is the latest."""
+        before = F.max(F.when(F.col("idle") > ttl_ms, F.col(f"total_{c}") - F.col(c))).over(so_far)
+        return (F.col(f"total_{c}") - F.coalesce(before, F.lit(0))).alias(c)
+
+    held = totals.select(*RATING_KEY, "clock", "until", *[in_run(c) for c in STAR_COUNT_COLUMNS])
+    follows = F.lag("until").over(by_clock) == F.col("clock") - slide_ms
+    for c in STAR_COUNT_COLUMNS:
+        follows &= F.lag(c).over(by_clock) == F.col(c)
     held = held.withColumn("starts", ~F.coalesce(follows, F.lit(False)))
-    stretches = held.withColumn("stretch", F.count_if("starts").over(by_clock))
-    stretches = stretches.groupBy(*RATING_COLUMNS, "stretch").agg(F.min("clock").alias("clock"), F.max("until").alias("until"))
+    # A stretch is told by its last slice, which knows where the stretch began.
+    stretches = held.select(
+        *RATING_COLUMNS,
+        "until",
+        F.max(F.when(F.col("starts"), F.col("clock"))).over(so_far).alias("clock"),
+        F.lead("starts", 1, True).over(by_clock).alias("ends"),
+    ).filter("ends")
 
     def batch(clock: str):
         return F.floor((F.col(clock) - F.lit(first_clock)) / F.lit(slide_ms)).cast("bigint")

@@ -98,3 +98,13 @@ def test_expiry_audit_counts_rows_before_the_last_restart(spark):
     got = {r["business"]: tuple(r)[2:] for r in expiry.rating_expiry_audit(df, TTL).collect()}
     assert got == {"A": (4, 2, 3, TTL + STEP), "B": (1, 1, 0, 0)}
     assert idle.DEFAULT_TTL_MS == 36_000_000
+
+
+def test_a_task_sorts_its_slices_once(spark):
+    """Each further sort holds all rows of the task once more."""
+    rows = spark.createDataFrame(made_up_clocks(0), "clock bigint, business string, stars string")
+    history = expiry.window_history(rows.withColumn("timestamp_hour", F.lit(HOUR0)), 0, 80_000, TTL)
+    plan = history._jdf.queryExecution().sparkPlan().toString()
+    prepared = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window ") > 1
+    assert prepared.count("Sort [") == 1

@@ -13,7 +13,6 @@ the stream's checkpoint, after the last batch or an earlier one.
 
 import posixpath
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -26,15 +25,13 @@ from starboard.functions.text import hour_bucket, star_text
 from starboard.operators import idle
 from starboard.operators.parse import classify_lines, decoded_lines
 from starboard.schemas import RATING_COLUMNS, STAR_COUNT_COLUMNS
-from starboard.streaming.runner import start_reported
+from starboard.streaming.runner import ROCKS_DB, session_settings, start_reported
 
 STATE = "ratings"
 # Stands for rejected lines; a parsed review's business is never empty.
 NO_BUSINESS = ""
 # Collector files may land this much out of order; later ones are not counted.
 LATENESS_MS = 24 * 60 * 60 * 1000
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 # Entries that a task holds before it joins them.
 HELD_ENTRIES = 500_000
@@ -136,17 +133,6 @@ class RatingRuns(StatefulProcessor):
         pass
 
 
-@contextmanager
-def rocks_db(spark: SparkSession):
-    """Keyed state needs this store; a query keeps the setting it started with."""
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKS_DB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(PROVIDER) if before is None else spark.conf.set(PROVIDER, before)
-
-
 def live_hours(events: DataFrame, ttl_ms: int = idle.DEFAULT_TTL_MS, clock: Column | None = None,
                lateness_ms: int = LATENESS_MS) -> DataFrame:
     """Keep star counts of streamed events; emits how many hours each changed business holds."""
@@ -178,7 +164,8 @@ def run_ratings(spark: SparkSession, events: DataFrame, root: str, trigger: str
         if on_batch is not None:
             on_batch(state_runs(spark, root, progress.batchId))
 
-    with rocks_db(spark):
+    # Keyed state needs this store.
+    with session_settings(spark, ROCKS_DB):
         writer = live_hours(events, **options).writeStream.outputMode("update").format("noop")
         return start_reported(spark, writer, posixpath.join(root, "checkpoint"), report, trigger)
 

@@ -134,6 +134,16 @@ def test_snapshots_and_leaderboards_per_batch(spark, scratch):
     assert printed.count("top businesses by 5 star count in one hour block") == 3
 
 
+def test_snapshots_read_the_whole_state_once(spark, scratch):
+    """However many batches there are: one read of the state, one of its changes."""
+    folder = posixpath.join(scratch, "in")
+    write_files(spark, made_up_events(), folder, 4)
+    jobs.five_star_leaderboards(spark, folder, posixpath.join(scratch, "job"), out=lambda _: None)
+    snapshots = jobs.snapshot_table(spark, posixpath.join(scratch, "job"))
+    assert sorted(r[0] for r in snapshots.select("batch_id").distinct().collect()) == [0, 1, 2, 3]
+    assert snapshots._jdf.queryExecution().sparkPlan().toString().count("BatchScan") == 2
+
+
 def test_lines_are_counted_as_they_pass(spark, scratch):
     rows = made_up_events(seed=7)
     write_files(spark, rows, posixpath.join(scratch, "in"), 3)

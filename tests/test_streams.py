@@ -19,7 +19,7 @@ from starboard.plans.streams import live_end_to_end_job
 from starboard.schemas import EVENT_SCHEMA, RATING_COLUMNS
 from starboard.streaming import aggregates, jobs
 from starboard.streaming.idle_state import IdleStateJob, VersionedTables, final_version, rating_state
-from starboard.streaming.runner import drain
+from starboard.streaming.runner import drain, latest_per_key
 from starboard.sources.events import read_event_stream
 from tests.conftest import data_dir
 
@@ -144,6 +144,29 @@ def test_snapshots_read_the_whole_state_once(spark, scratch):
     assert snapshots._jdf.queryExecution().sparkPlan().toString().count("BatchScan") == 2
 
 
+def test_growing_state_lies_on_disk(spark, scratch):
+    folder = posixpath.join(scratch, "in")
+    write_files(spark, made_up_events(), folder, 2)
+    runs = {
+        "stars": lambda root: jobs.five_star_leaderboards(spark, folder, root, out=lambda _: None),
+        "reviewers": lambda root: jobs.reviewer_leaderboards(spark, folder, root, out=lambda _: None),
+        "totals": lambda root: aggregates.stream_rating_totals(
+            spark, read_event_stream(spark, folder), posixpath.join(root, "changes"), posixpath.join(root, "checkpoint")
+        ),
+    }
+    for name, run in runs.items():
+        run(posixpath.join(scratch, name))
+        with open(posixpath.join(scratch, name, "checkpoint", "offsets", "0")) as settings:
+            assert "RocksDBStateStoreProvider" in settings.read(), name
+
+
+def test_totals_are_kept_in_hash_tables(spark):
+    changes = spark.createDataFrame([("A", 0, 1, 2), ("A", 1, 3, 2)], "business string, batch_id bigint, x bigint, y bigint")
+    latest = latest_per_key(changes, ["business"], ["x", "y"])
+    assert [tuple(r) for r in latest.collect()] == [("A", 3, 2)]
+    assert "SortAggregate" not in latest._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_lines_are_counted_as_they_pass(spark, scratch):
     rows = made_up_events(seed=7)
     write_files(spark, rows, posixpath.join(scratch, "in"), 3)

@@ -15,7 +15,7 @@ from starboard.operators.parse import parse_events, parse_reviews
 from starboard.operators.ratings import rating_histogram
 from starboard.plans.ingest import review_feeder_job
 from starboard.plans.serving import serving_view_job
-from starboard.plans.streams import live_end_to_end_job
+from starboard.plans.streams import live_end_to_end_job, start_fanout
 from starboard.schemas import EVENT_SCHEMA, RATING_COLUMNS
 from starboard.streaming import aggregates, jobs
 from starboard.streaming.idle_state import IdleStateJob, VersionedTables, final_version, rating_state
@@ -167,6 +167,18 @@ def test_totals_are_kept_in_hash_tables(spark):
     assert "SortAggregate" not in latest._jdf.queryExecution().sparkPlan().toString()
 
 
+def test_fanout_archives_a_minute_in_one_file(spark, scratch):
+    """Also when the source's files all hold rows of the same minutes."""
+    events = spark.createDataFrame(made_up_events(60), EVENT_SCHEMA)
+    events.repartition(6).write.parquet(posixpath.join(scratch, "in"))
+    for query in start_fanout(spark, posixpath.join(scratch, "in"), scratch):
+        query.awaitTermination()
+    archived = spark.read.text(posixpath.join(scratch, "archive")).withColumn("file", F.input_file_name())
+    assert archived.count() == events.count()
+    files = archived.groupBy("dt", "hhmm").agg(F.count_distinct("file").alias("files"), F.count("*").alias("rows"))
+    assert files.agg(F.max("files"), F.max("rows") > 1).first() == (1, True)
+
+
 def test_lines_are_counted_as_they_pass(spark, scratch):
     rows = made_up_events(seed=7)
     write_files(spark, rows, posixpath.join(scratch, "in"), 3)

@@ -1,5 +1,6 @@
 import re
 
+from starboard.llm import ngram_join
 from starboard.llm.components import connected_components
 from starboard.llm.ngram_join import ngram_components
 from tests.llm.conftest import edited, prose
@@ -53,6 +54,20 @@ def test_chains_of_edits_are_followed(spark):
     check(spark, rows, 5, 0.8, 4, 5)
 
 
+def test_near_copies_are_not_compared_pairwise(spark, monkeypatch):
+    """Copies with more edits have lower ids, so the first of them is close to few others."""
+    tables, text, stored = {}, prose(3, 120), ngram_join.stored
+    rows = [(i, edited(text, 3 - i // 60, i)) for i in range(180)]
+
+    def kept(df, name):
+        tables[name] = stored(df, name)
+        return tables[name]
+
+    monkeypatch.setattr(ngram_join, "stored", kept)
+    check(spark, rows, 5, 0.8, 4, 5)
+    assert tables["remaining-pairs"].count() < 2 * len(rows)
+
+
 def test_short_texts(spark):
     r = [" ".join(w) for w in [("a",), ("a", "b"), ("b", "a"), ("a", "b", "c"), ("A", "B", "C", "d"), ("a", "b", "c", "d")]]
     check(spark, list(enumerate(r * 2)), 3, 0.9, 9, 10)

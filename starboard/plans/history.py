@@ -53,7 +53,9 @@ def add_load(spark: SparkSession, events: DataFrame, load_date: dt.date, out: st
         arrived = events.filter(
             (F.col("arrival_ts") >= F.timestamp_seconds(F.lit(start))) & (F.col("arrival_ts") < F.timestamp_seconds(F.lit(start + 86_400)))
         )
-        lines = classify_lines(decoded_lines(arrived.dropDuplicates(["event_seq"])))
+        parsed = classify_lines(decoded_lines(arrived.dropDuplicates(["event_seq"]))).drop("value")
+        parsed.write.mode("overwrite").parquet(part("lines"))
+        lines = spark.read.schema(parsed.schema).parquet(part("lines"))
         rejected = lines.filter(F.col("reason").isNotNull()).select("event_seq", "arrival_ts", "body", "reason")
         rejected.write.mode("overwrite").parquet(part("rejected"))
         found = reviews_from_classified(lines, keep=("event_seq",)).select(
@@ -65,6 +67,7 @@ def add_load(spark: SparkSession, events: DataFrame, load_date: dt.date, out: st
         new = found.join(held.select("event_day", "event_seq"), ["event_day", "event_seq"], "left_anti")
         both = held.withColumn("added", F.lit(False)).unionByName(new.withColumn("added", F.lit(True)))
         both.write.mode("overwrite").parquet(part("staged"))
+        fs.delete(spark, part("lines"))
 
     staged = spark.read.parquet(part("staged"))
     (
@@ -78,13 +81,23 @@ def add_load(spark: SparkSession, events: DataFrame, load_date: dt.date, out: st
         fs.delete(spark, part("staged"))
 
 
+def by_arrival_date(events: DataFrame) -> DataFrame:
+    """The events stored by ``arrival_day`` (days from 1970-01-01), so that a
+    load reads its own date and not the whole table."""
+    spark = events.sparkSession
+    path = posixpath.join(new_work_dir(spark, "arrivals"), "table")
+    dated = events.withColumn("arrival_day", F.unix_date(utc_date("arrival_ts")))
+    dated.hint("rebalance", "arrival_day").write.partitionBy("arrival_day").parquet(path)
+    return spark.read.schema(dated.schema).parquet(path)
+
+
 def review_history_job(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Load every UTC arrival date into the history, in date order; the reviews
     that each load added to each event day.  With an ``out`` used before, only
     dates that are new to it are loaded."""
     out = out or new_work_dir(spark, "review-history")
-    events = load_events(spark, tables_dir)
-    dates = events.select(utc_date("arrival_ts").alias("load_date")).distinct().orderBy("load_date").collect()
-    for row in dates:
-        add_load(spark, events, row["load_date"], out)
+    events = by_arrival_date(load_events(spark, tables_dir))
+    for row in events.select("arrival_day").distinct().orderBy("arrival_day").collect():
+        arrived = events.filter(F.col("arrival_day") == row["arrival_day"]).drop("arrival_day")
+        add_load(spark, arrived, dt.date(1970, 1, 1) + dt.timedelta(days=row["arrival_day"]), out)
     return read_added(spark, out).select("load_date", "event_day", "reviews")

@@ -1,3 +1,4 @@
+import random
 import re
 
 from starboard.llm import ngram_join
@@ -68,6 +69,31 @@ def test_near_copies_are_not_compared_pairwise(spark, monkeypatch):
     assert tables["remaining-pairs"].count() < 2 * len(rows)
 
 
+def test_texts_of_unrelated_documents_are_not_moved(spark, monkeypatch):
+    """Made-up texts of common words, and one rare word for each two of them."""
+    tables, stored = {}, ngram_join.stored
+    rows = [(i, " ".join([f"rare{i // 2}", *(f"w{n}" for n in random.Random(i).sample(range(600), 200))])) for i in range(60)]
+
+    def kept(df, name):
+        tables.setdefault(name, []).append(stored(df, name))
+        return tables[name][-1]
+
+    monkeypatch.setattr(ngram_join, "stored", kept)
+    check(spark, rows, 1, 0.9, 9, 10)
+    assert tables["leader-pairs"][0].count() >= 30
+    assert sum(t.count() for t in tables["paired-texts"]) == 0
+
+
+def test_documents_that_only_share_their_rarest_words_with_the_first(spark):
+    """The last two are near copies; the first has the same rarest words and size, but is no copy."""
+    rare, one, two = ([f"{kind}{i}" for i in range(n)] for kind, n in (("rare", 11), ("one", 89), ("two", 90)))
+    texts = [rare + one, rare + two[:-1], rare + two[1:]]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    # Made-up texts that make the other words common.
+    rows += [(10 + i, " ".join(one + two)) for i in range(8)]
+    check(spark, rows, 1, 0.9, 9, 10)
+
+
 def test_short_texts(spark):
     r = [" ".join(w) for w in [("a",), ("a", "b"), ("b", "a"), ("a", "b", "c"), ("A", "B", "C", "d"), ("a", "b", "c", "d")]]
     check(spark, list(enumerate(r * 2)), 3, 0.9, 9, 10)

@@ -19,7 +19,7 @@ from starboard.plans.streams import live_end_to_end_job, start_fanout
 from starboard.schemas import EVENT_SCHEMA, RATING_COLUMNS
 from starboard.streaming import aggregates, jobs
 from starboard.streaming.idle_state import IdleStateJob, VersionedTables, final_version, rating_state
-from starboard.streaming.runner import drain, latest_per_key
+from starboard.streaming.runner import drain, latest_per_key, session_settings
 from starboard.sources.events import read_event_stream
 from tests.conftest import data_dir
 
@@ -160,6 +160,19 @@ def test_growing_state_lies_on_disk(spark, scratch):
             assert "RocksDBStateStoreProvider" in settings.read(), name
 
 
+def test_growing_state_has_no_more_parts_than_cores(spark, scratch):
+    """Each part costs files in every batch, however many shuffle partitions the data asks for."""
+    folder = posixpath.join(scratch, "in")
+    write_files(spark, made_up_events(n=60), folder, 1)
+    cores = max(spark.sparkContext.defaultParallelism, 8)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(3 * cores)}):
+        jobs.five_star_leaderboards(spark, folder, posixpath.join(scratch, "stars"), out=lambda _: None)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    for name in ("stars",):
+        parts = fs.list_dirs(spark, posixpath.join(scratch, name, "checkpoint", "state", "0"))
+        assert len([p for p in parts if posixpath.basename(p).isdigit()]) == cores, name
+
+
 def test_totals_are_kept_in_hash_tables(spark):
     changes = spark.createDataFrame([("A", 0, 1, 2), ("A", 1, 3, 2)], "business string, batch_id bigint, x bigint, y bigint")
     latest = latest_per_key(changes, ["business"], ["x", "y"])

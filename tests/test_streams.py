@@ -167,8 +167,10 @@ def test_growing_state_has_no_more_parts_than_cores(spark, scratch):
     cores = max(spark.sparkContext.defaultParallelism, 8)
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(3 * cores)}):
         jobs.five_star_leaderboards(spark, folder, posixpath.join(scratch, "stars"), out=lambda _: None)
+        aggregates.stream_rating_totals(spark, read_event_stream(spark, folder), posixpath.join(scratch, "changes"),
+                                        posixpath.join(scratch, "totals", "checkpoint"))
         assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
-    for name in ("stars",):
+    for name in ("stars", "totals"):
         parts = fs.list_dirs(spark, posixpath.join(scratch, name, "checkpoint", "state", "0"))
         assert len([p for p in parts if posixpath.basename(p).isdigit()]) == cores, name
 
